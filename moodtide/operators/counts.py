@@ -33,7 +33,7 @@ def label_counts(df: DataFrame, keys: Sequence[str] = (), label_col: str = "sent
 
 
 def _floor_to(us: Column, step_us: int) -> Column:
-    return us - F.pmod(us, F.lit(step_us))
+    return us - F.pmod(us, F.lit(step_us).cast("bigint"))
 
 
 def sliding_counts(
@@ -62,14 +62,14 @@ def sliding_counts(
         ).agg(F.sum(weight).alias("_n"))
         expanded = panes.select(
             F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_k"), "_pane", *keys, "_n"
-        ).select((F.col("_pane") - F.col("_k") * F.lit(slide_us)).alias("_start"), *keys, "_n")
+        ).select((F.col("_pane") - F.col("_k").cast("bigint") * F.lit(slide_us).cast("bigint")).alias("_start"), *keys, "_n")
     else:
         w = F.window(F.col(time_col).cast("timestamp"), f"{size_s} seconds", f"{slide_s} seconds")
         expanded = valid.select(F.unix_micros(w.start).alias("_start"), *keys, weight.alias("_n"))
     out = expanded.groupBy("_start", *keys).agg(F.sum("_n").cast("bigint").alias("count"))
     return out.select(
         F.timestamp_micros("_start").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + F.lit(size_us)).alias("window_end"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us).cast("bigint")).alias("window_end"),
         *keys,
         "count",
     )
@@ -104,3 +104,66 @@ def current_window_bounds(as_of: datetime, size_s: int = HOUR, slide_s: int = 30
     end = datetime.fromtimestamp(end_s, tz=timezone.utc)
     start = datetime.fromtimestamp(end_s - size_s, tz=timezone.utc)
     return start, end
+
+
+def _label_columns(label_col: str) -> list[Column]:
+    return [F.count_if(F.col(label_col) == lab).alias(f"_n_{lab}") for lab in LABELS]
+
+
+def _to_long(wide: DataFrame, keys: Sequence[str], with_total: bool) -> DataFrame:
+    """Unpivot ``_n_<label>`` columns to ``sentiment, count`` rows, dropping zeros."""
+    stack = ", ".join(f"'{lab}', _n_{lab}" for lab in LABELS)
+    total = [(sum((F.col(f"_n_{lab}") for lab in LABELS), F.lit(0))).cast("bigint").alias("total")] if with_total else []
+    long = wide.select(*keys, *total, F.expr(f"stack({len(LABELS)}, {stack}) AS (sentiment, count)"))
+    return long.where(F.col("count") > 0).select(*keys, "sentiment", F.col("count").cast("bigint"), *(["total"] if with_total else []))
+
+
+def label_counts_with_total(df: DataFrame, keys: Sequence[str] = (), label_col: str = "sentiment") -> DataFrame:
+    """Per keys, one row per label present with its ``count`` and the keys' ``total``.
+
+    One aggregation with a conditional count per label: every group's total
+    is known without an analytic window or a second shuffle.
+    """
+    wide = df.groupBy(*keys).agg(*_label_columns(label_col))
+    return _to_long(wide, keys, with_total=True)
+
+
+def sliding_label_counts(
+    df: DataFrame,
+    size_s: int,
+    slide_s: int,
+    time_col: str = "arrival_ts",
+    label_col: str = "sentiment",
+    keys: Sequence[str] = (),
+    with_total: bool = False,
+) -> DataFrame:
+    """Label counts per sliding window (and keys), optionally with each window's total.
+
+    Panes are counted with one column per label, expanded to windows and
+    summed; the result is unpivoted to ``window_start, window_end, keys...,
+    sentiment, count[, total]``. Windows or labels with no posts have no row.
+    """
+    if size_s % slide_s != 0:
+        long = sliding_counts(df, size_s, slide_s, time_col, keys=[*keys, label_col])
+        if not with_total:
+            return long
+        wide = long.groupBy("window_start", "window_end", *keys).agg(
+            *[F.sum(F.when(F.col(label_col) == lab, F.col("count")).otherwise(0)).alias(f"_n_{lab}") for lab in LABELS]
+        )
+        return _to_long(wide, ["window_start", "window_end", *keys], with_total)
+    slide_us, size_us = slide_s * _US, size_s * _US
+    valid = df.where(F.col(time_col).isNotNull())
+    panes = valid.groupBy(
+        _floor_to(F.unix_micros(F.col(time_col).cast("timestamp")), slide_us).alias("_pane"), *keys
+    ).agg(*_label_columns(label_col))
+    cols = [f"_n_{lab}" for lab in LABELS]
+    expanded = panes.select(
+        F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1))).alias("_k"), "_pane", *keys, *cols
+    ).select((F.col("_pane") - F.col("_k").cast("bigint") * F.lit(slide_us).cast("bigint")).alias("_start"), *keys, *cols)
+    wide = expanded.groupBy("_start", *keys).agg(*[F.sum(c).alias(c) for c in cols]).select(
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size_us).cast("bigint")).alias("window_end"),
+        *keys,
+        *cols,
+    )
+    return _to_long(wide, ["window_start", "window_end", *keys], with_total)

@@ -172,3 +172,102 @@ GROUP BY ws, sentiment"""
 
 SLIDING_COUNTS_HOUR_SQL = sliding_sql(3600, 300)
 SLIDING_COUNTS_DAY_SQL = sliding_sql(86400, 3600)
+
+
+def _report_select(source: str, keys: str) -> str:
+    """Report columns over ``source(keys..., sentiment, count, total)`` (counts are positive)."""
+    return f"""
+SELECT {keys}sentiment, count, {{total}}
+       CASE sentiment WHEN 'negative' THEN '\U0001F621' WHEN 'positive' THEN '\U0001F604' ELSE '\U0001F610' END AS emoji,
+       CASE sentiment WHEN 'negative' THEN '#cc422c' WHEN 'positive' THEN '#2cca3a' ELSE '#e8da3a' END AS color,
+       printf('%d.%02d%%', bp // 100, bp % 100) AS percent,
+       (CASE sentiment WHEN 'negative' THEN '\U0001F621' WHEN 'positive' THEN '\U0001F604' ELSE '\U0001F610' END)
+         || ' : ' || printf('%d.%02d%%', bp // 100, bp % 100) AS caption
+FROM (SELECT *, ((20000 * count + total) // (2 * total))::BIGINT AS bp FROM {source})"""
+
+
+def _windowed(size_s: int, slide_s: int) -> str:
+    n = size_s // slide_s
+    return f""",
+win AS (
+  SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + {size_s * 1_000_000}) AS window_end,
+         sentiment, count(*)::BIGINT AS count
+  FROM (SELECT sentiment,
+               epoch_us(arrival_ts) - (epoch_us(arrival_ts) % {slide_s * 1_000_000}) - k * {slide_s * 1_000_000} AS ws
+        FROM labelled, range({n}) r(k))
+  GROUP BY ws, sentiment
+),
+win_total AS (
+  SELECT *, sum(count) OVER (PARTITION BY window_start)::BIGINT AS total FROM win
+)
+"""
+
+
+def window_report_sql(size_s: int, slide_s: int) -> str:
+    return (LABELLED_FEED.rstrip("\n") + _windowed(size_s, slide_s)
+            + _report_select("win_total", "window_start, window_end, ").replace("{total}", "total,"))
+
+
+HOURLY_WINDOW_REPORT_SQL = window_report_sql(3600, 300)
+DAILY_WINDOW_REPORT_SQL = window_report_sql(86400, 3600)
+
+OVERALL_SENTIMENT_REPORT_SQL = LABELLED_FEED.rstrip("\n") + """,
+overall AS (
+  SELECT sentiment, count(*)::BIGINT AS count, sum(count(*)) OVER ()::BIGINT AS total FROM labelled GROUP BY sentiment
+)
+""" + _report_select("overall", "").replace("{total}", "")
+
+COUNT_PAYLOAD_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + """
+SELECT window_end, sentiment, '{"sentiment":"' || sentiment || '","count":' || count || '}' AS payload FROM win"""
+
+SNAPSHOT_DOCUMENT_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + """
+SELECT window_end,
+       'var data = [' || string_agg('{"sentiment":"' || sentiment || '","count":' || count || '}', ',' ORDER BY sentiment)
+       || '];' AS document
+FROM win GROUP BY window_end"""
+
+
+def rewindow_sql(size_s: int, slide_s: int) -> str:
+    n = size_s // slide_s
+    return LABELLED_FEED.rstrip("\n") + _windowed(size_s, slide_s) + f"""
+SELECT make_timestamp(os) AS window_start, make_timestamp(os + {size_s * 1_000_000}) AS window_end,
+       sentiment, n, count(*)::BIGINT AS count
+FROM (SELECT sentiment, count AS n, epoch_us(window_start) + k * {slide_s * 1_000_000} AS os
+      FROM win, range({n}) r(k))
+GROUP BY os, sentiment, n"""
+
+
+REWINDOW_COUNTS_SQL = rewindow_sql(3600, 300)
+REWINDOW_COUNTS_DAY_SQL = rewindow_sql(86400, 3600)
+
+CURRENT_WINDOW_SQL = LABELLED_FEED.rstrip("\n") + """,
+bounds AS (
+  SELECT epoch_us(max(arrival_ts)) - epoch_us(max(arrival_ts)) % 300000000 AS end_us FROM messages
+)
+SELECT make_timestamp(b.end_us) AS window_end, l.sentiment, count(*)::BIGINT AS count
+FROM labelled l, bounds b
+WHERE epoch_us(l.arrival_ts) >= b.end_us - 3600000000 AND epoch_us(l.arrival_ts) < b.end_us
+GROUP BY b.end_us, l.sentiment"""
+
+_TOPIC_CTES = r"""
+terms AS (
+  SELECT DISTINCT topic, upper(trim(term)) AS kw FROM watch_terms WHERE trim(term) <> ''
+),
+tagged AS (
+  SELECT DISTINCT r.seq, r.arrival_ts, r.text, t.topic
+  FROM records r JOIN terms t ON contains(upper(r.text), t.kw)
+  WHERE r.text IS NOT NULL
+),
+topic_text AS (SELECT DISTINCT seq, arrival_ts, text FROM tagged)"""
+
+TOPIC_SENTIMENT_COUNTS_SQL = _with(FEED_CTES, _TOPIC_CTES, labelled_ctes("topic_text")) + """
+SELECT t.topic, l.sentiment, count(*)::BIGINT AS count
+FROM tagged t JOIN labelled l ON l.seq = t.seq GROUP BY t.topic, l.sentiment"""
+
+TOPIC_HOUR_WINDOWS_SQL = _with(FEED_CTES, _TOPIC_CTES, labelled_ctes("topic_text")) + """
+SELECT topic, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+       sentiment, count(*)::BIGINT AS count
+FROM (SELECT t.topic, l.sentiment,
+             epoch_us(l.arrival_ts) - (epoch_us(l.arrival_ts) % 300000000) - k * 300000000 AS ws
+      FROM tagged t JOIN labelled l ON l.seq = t.seq, range(12) r(k))
+GROUP BY topic, ws, sentiment"""

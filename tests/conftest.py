@@ -96,7 +96,8 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def assert_same(df: DataFrame, con, sql: str):
     got = spark_rows(df)
     want = duck_rows(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing} extra {extra}")
