@@ -271,3 +271,65 @@ FROM (SELECT t.topic, l.sentiment,
              epoch_us(l.arrival_ts) - (epoch_us(l.arrival_ts) % 300000000) - k * 300000000 AS ws
       FROM tagged t JOIN labelled l ON l.seq = t.seq, range(12) r(k))
 GROUP BY topic, ws, sentiment"""
+
+
+# Snapshot documents: entries of readable documents, parsed counts, totals.
+SNAPSHOT_CTES = r"""
+sd AS (
+  SELECT snapshot_id, receiver, written_at,
+         regexp_extract(document, '(?s)^\s*var\s+data\s*=\s*(.*?)\s*;?\s*$', 1) AS body
+  FROM snapshot_docs
+),
+sr AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'ARRAY' THEN body::JSON END AS arr FROM sd
+),
+se AS (
+  SELECT snapshot_id, receiver, written_at, arr, unnest(range(json_array_length(arr)::BIGINT)) AS position
+  FROM sr WHERE arr IS NOT NULL
+),
+entries AS (
+  SELECT snapshot_id, receiver, written_at, position::INTEGER AS position, el,
+         CASE WHEN json_type(el, '$.sentiment') = 'VARCHAR' THEN el ->> '$.sentiment' END AS sentiment,
+         CASE WHEN json_type(el, '$.count') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+              THEN el ->> '$.count' END AS count_text
+  FROM (SELECT *, json_extract(arr, '$[' || position || ']') AS el FROM se)
+  WHERE json_type(el) = 'OBJECT'
+),
+counted AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(count_text, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS count FROM entries
+),
+totals AS (
+  SELECT sr.snapshot_id, count(c.position)::BIGINT AS n_entries, sum(c.count)::BIGINT AS total
+  FROM sr LEFT JOIN counted c ON c.snapshot_id = sr.snapshot_id GROUP BY sr.snapshot_id
+),
+reported AS (
+  SELECT c.*, t.total,
+         CASE WHEN t.total <> 0 THEN c.count::DOUBLE * 100 / t.total::DOUBLE END AS share,
+         CASE WHEN t.total <> 0 THEN floor((20000 * c.count::DOUBLE + t.total) / (2 * t.total::DOUBLE))::BIGINT END AS bp,
+         CASE c.sentiment WHEN 'negative' THEN '\U0001F621' WHEN 'positive' THEN '\U0001F604' ELSE '\U0001F610' END AS emoji,
+         CASE c.sentiment WHEN 'negative' THEN '#cc422c' WHEN 'positive' THEN '#2cca3a' ELSE '#e8da3a' END AS color
+  FROM counted c JOIN totals t ON t.snapshot_id = c.snapshot_id
+),
+formatted AS (
+  SELECT *, printf('%s%d.%02d%%', CASE WHEN bp < 0 THEN '-' ELSE '' END, abs(bp) // 100, abs(bp) % 100) AS percent
+  FROM reported
+)"""
+# the emoji per label: pouting, smiling and neutral face
+for _escaped, _char in (("\\U0001F621", "\U0001F621"), ("\\U0001F604", "\U0001F604"), ("\\U0001F610", "\U0001F610")):
+    SNAPSHOT_CTES = SNAPSHOT_CTES.replace(_escaped, _char)
+
+SNAPSHOT_SCAN_SQL = _with(SNAPSHOT_CTES) + "SELECT snapshot_id, position, sentiment, count_text FROM entries"
+PARSE_COUNT_SQL = _with(SNAPSHOT_CTES) + "SELECT snapshot_id, position, count_text, count FROM counted"
+DISPLAY_ATTRIBUTES_SQL = _with(SNAPSHOT_CTES) + "SELECT snapshot_id, position, sentiment, emoji, color FROM reported"
+TOTAL_COUNT_SQL = _with(SNAPSHOT_CTES) + "SELECT snapshot_id, n_entries AS entries, total FROM totals"
+SENTIMENT_SHARE_SQL = _with(SNAPSHOT_CTES) + "SELECT snapshot_id, position, count, total, share FROM reported"
+PERCENT_CAPTION_SQL = _with(SNAPSHOT_CTES) + (
+    "SELECT snapshot_id, position, percent, CASE WHEN percent IS NOT NULL THEN emoji || ' : ' || percent END AS caption "
+    "FROM formatted"
+)
+SNAPSHOT_REPORT_SQL = _with(SNAPSHOT_CTES) + """
+SELECT f.receiver, f.position, f.sentiment, f.count, f.emoji, f.color, f.percent,
+       CASE WHEN f.percent IS NOT NULL THEN f.emoji || ' : ' || f.percent END AS caption
+FROM formatted f
+JOIN (SELECT receiver, arg_max(snapshot_id, (written_at, snapshot_id)) AS snapshot_id FROM snapshot_docs GROUP BY receiver) n
+  ON n.snapshot_id = f.snapshot_id"""
