@@ -333,3 +333,49 @@ SELECT f.receiver, f.position, f.sentiment, f.count, f.emoji, f.color, f.percent
 FROM formatted f
 JOIN (SELECT receiver, arg_max(snapshot_id, (written_at, snapshot_id)) AS snapshot_id FROM snapshot_docs GROUP BY receiver) n
   ON n.snapshot_id = f.snapshot_id"""
+
+
+RECEIVER_CTES = r"""
+req AS (
+  SELECT receiver, event_id, body,
+    CASE WHEN path = '/SetFlag' THEN
+      CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.val') = 'BOOLEAN'
+           THEN CASE WHEN (body::JSON ->> '$.val') = 'true' THEN 'open' ELSE 'close' END
+           ELSE 'other_flag' END
+    ELSE 'row' END AS req,
+    CASE WHEN json_valid(body) THEN json_type(body::JSON) IN ('OBJECT', 'ARRAY') ELSE false END AS parsable
+  FROM receiver_log
+),
+scanned AS (
+  SELECT *,
+    last_value(CASE WHEN req IN ('open', 'close') THEN req END IGNORE NULLS)
+      OVER (PARTITION BY receiver ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_flag,
+    first_value(CASE WHEN req = 'close' THEN event_id END IGNORE NULLS)
+      OVER (PARTITION BY receiver ORDER BY event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_close
+  FROM req
+),
+outcomes AS (
+  SELECT *,
+    CASE WHEN req = 'open' AND coalesce(prev_flag, 'close') <> 'open' THEN 'opened'
+         WHEN req = 'close' AND prev_flag = 'open' THEN 'published'
+         WHEN req <> 'row' THEN 'flag_ignored'
+         WHEN coalesce(prev_flag, 'close') <> 'open' THEN 'row_closed'
+         WHEN parsable THEN 'row_buffered' ELSE 'row_unparsed' END AS outcome
+  FROM scanned
+)"""
+
+RECEIVER_SNAPSHOTS_SQL = _with(RECEIVER_CTES) + """
+SELECT receiver, next_close AS close_event_id,
+       (row_number() OVER (PARTITION BY receiver, next_close ORDER BY event_id) - 1)::INTEGER AS position, body AS entry
+FROM outcomes WHERE outcome = 'row_buffered' AND next_close IS NOT NULL
+UNION ALL
+SELECT p.receiver, p.event_id, NULL, NULL FROM outcomes p
+WHERE p.outcome = 'published'
+  AND NOT EXISTS (SELECT 1 FROM outcomes b WHERE b.outcome = 'row_buffered' AND b.next_close = p.event_id)"""
+
+RECEIVER_PROTOCOL_AUDIT_SQL = _with(RECEIVER_CTES, """
+names(outcome) AS (VALUES ('opened'), ('published'), ('flag_ignored'), ('row_buffered'), ('row_closed'), ('row_unparsed'))""") + """
+SELECT r.receiver, n.outcome, count(o.event_id)::BIGINT AS requests
+FROM (SELECT DISTINCT receiver FROM receiver_log) r CROSS JOIN names n
+LEFT JOIN outcomes o ON o.receiver = r.receiver AND o.outcome = n.outcome
+GROUP BY r.receiver, n.outcome"""
