@@ -379,3 +379,17 @@ SELECT r.receiver, n.outcome, count(o.event_id)::BIGINT AS requests
 FROM (SELECT DISTINCT receiver FROM receiver_log) r CROSS JOIN names n
 LEFT JOIN outcomes o ON o.receiver = r.receiver AND o.outcome = n.outcome
 GROUP BY r.receiver, n.outcome"""
+
+
+JSON_LINES_SCAN_SQL = _with(FEED_CTES) + """
+SELECT seq, NOT is_object AS corrupt,
+       CASE WHEN is_object AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j ->> '$.id' AS BIGINT) END AS id,
+       CASE WHEN is_object AND json_type(j, '$.text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')
+            THEN j ->> '$.text' END AS text,
+       CASE WHEN is_object AND json_type(j, '$.user.screen_name') = 'VARCHAR' THEN j ->> '$.user.screen_name' END AS screen_name,
+       CASE WHEN is_object AND json_type(j, '$.lang') = 'VARCHAR' THEN j ->> '$.lang' END AS lang
+FROM classified"""
+
+QUARANTINE_MALFORMED_SQL = _with(FEED_CTES) + "SELECT seq, arrival_ts, raw FROM classified WHERE kind = 'malformed'"
+
+CAPTURE_FIRST_N_SQL = "SELECT DISTINCT seq, arrival_ts, raw FROM messages ORDER BY arrival_ts, seq LIMIT 1000"
