@@ -37,14 +37,6 @@ def score_text(
     return scored.withColumn(label_col, sentiment_label(F.col(polarity_col)))
 
 
-def _safe_number(value) -> float | None:
-    try:
-        x = float(value)
-    except Exception:
-        return None
-    return None if x != x else x
-
-
 def python_scorer(func: Callable[[str], float]):
     """Wrap a caller's ``str -> number`` function as an Arrow-batched UDF.
 
@@ -52,7 +44,6 @@ def python_scorer(func: Callable[[str], float]):
     never fails on one text. The function runs on the executors.
     """
 
-    @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         out = []
         for t in texts:
@@ -60,12 +51,13 @@ def python_scorer(func: Callable[[str], float]):
                 out.append(None)
                 continue
             try:
-                out.append(_safe_number(func(t)))
+                x = float(func(t))
             except Exception:
-                out.append(None)
+                x = None
+            out.append(None if x is None or x != x else x)
         return pd.Series(out, dtype="float64")
 
-    return score
+    return F.pandas_udf(score, "double")
 
 
 def score_with_function(
@@ -82,6 +74,13 @@ def score_with_function(
     )
 
 
-def exclamation_balance(text: str) -> float:
-    """Example scorer: number of ``!`` minus number of ``?``."""
-    return float(text.count("!") - text.count("?"))
+def exclamation_balance() -> Callable[[str], float]:
+    """Example scorer: number of ``!`` minus number of ``?``.
+
+    Built inside a function so that it is shipped to the workers by value.
+    """
+
+    def score(text: str) -> float:
+        return float(text.count("!") - text.count("?"))
+
+    return score

@@ -108,10 +108,14 @@ def scored_keyword_posts(
     return replace_table(posts, path)
 
 
-def python_scorer(spark: SparkSession, tables_dir: str, func=exclamation_balance, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Kept posts scored by a Python function of the cleaned text: ``seq, polarity, sentiment``."""
+def python_scorer(spark: SparkSession, tables_dir: str, func=None, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Kept posts scored by a Python function of the cleaned text: ``seq, polarity, sentiment``.
+
+    ``func`` maps text to a number (default: ``!`` count minus ``?`` count).
+    """
+    scorer = func if func is not None else exclamation_balance()
     posts = distinct_messages(kept_posts(read_messages(spark, tables_dir), keywords).select("seq", "text"))
-    return score_with_function(posts, func).select("seq", "polarity", "sentiment")
+    return score_with_function(posts, scorer).select("seq", "polarity", "sentiment")
 
 
 def score_documents(spark: SparkSession, tables_dir: str, lexicon: Lexicon | None = None) -> DataFrame:

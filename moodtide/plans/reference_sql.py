@@ -393,3 +393,54 @@ FROM classified"""
 QUARANTINE_MALFORMED_SQL = _with(FEED_CTES) + "SELECT seq, arrival_ts, raw FROM classified WHERE kind = 'malformed'"
 
 CAPTURE_FIRST_N_SQL = "SELECT DISTINCT seq, arrival_ts, raw FROM messages ORDER BY arrival_ts, seq LIMIT 1000"
+
+
+ARCHIVE_CTES = r"""
+lines AS (
+  SELECT file_name, generate_subscripts(string_split(content, chr(10)), 1) AS line_no,
+         unnest(string_split(content, chr(10))) AS line
+  FROM archive_files
+),
+starts AS (
+  SELECT *, CASE WHEN line_no = 1 OR regexp_matches(line, '^[^\s}\]]') THEN 1 ELSE 0 END AS is_start FROM lines
+),
+grouped AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY file_name ORDER BY line_no) AS piece FROM starts
+),
+pieces AS (
+  SELECT file_name, piece,
+         regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '[ \t\n\r\f\x0B]+$', '') AS doc
+  FROM grouped GROUP BY file_name, piece
+),
+docs AS (
+  SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY piece) - 1)::INTEGER AS doc_index, doc,
+         json_valid(doc) AS valid
+  FROM pieces WHERE doc <> ''
+)"""
+
+PRETTY_ARCHIVE_SCAN_SQL = _with(ARCHIVE_CTES) + "SELECT file_name, doc_index, doc, valid FROM docs"
+
+_ARCHIVE_KEPT = r"""
+archive_records AS (
+  SELECT row_number() OVER () AS seq, doc::JSON AS j FROM docs WHERE valid
+),
+archive_kept AS (
+  SELECT seq, j ->> '$.text' AS text,
+         CASE WHEN json_type(j, '$.timestamp_ms') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
+               AND regexp_matches(j ->> '$.timestamp_ms', '^[0-9]+$')
+              THEN TRY_CAST(j ->> '$.timestamp_ms' AS BIGINT) END AS ms
+  FROM archive_records
+  WHERE json_type(j) = 'OBJECT' AND len(json_keys(j)) > 0 AND NOT list_contains(json_keys(j), 'delete')
+    AND json_type(j, '$.text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')
+    AND regexp_matches(upper(j ->> '$.text'), 'TRUMP|MAGA|DICTATOR|IMPEACH|SWAMP|DRAIN|CHANGE')
+)"""
+
+ARCHIVE_SENTIMENT_COUNTS_SQL = _with(ARCHIVE_CTES, _ARCHIVE_KEPT, labelled_ctes("archive_kept")) + (
+    "SELECT sentiment, count(*)::BIGINT AS count FROM labelled GROUP BY sentiment"
+)
+
+ARCHIVE_DAY_WINDOWS_SQL = _with(ARCHIVE_CTES, _ARCHIVE_KEPT, labelled_ctes("archive_kept")) + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 86400000000) AS window_end, sentiment, count(*)::BIGINT AS count
+FROM (SELECT sentiment, ms * 1000 - ((ms * 1000) % 3600000000) - k * 3600000000 AS ws
+      FROM labelled, range(24) r(k) WHERE ms IS NOT NULL)
+GROUP BY ws, sentiment"""
