@@ -444,3 +444,38 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 86400000000) AS w
 FROM (SELECT sentiment, ms * 1000 - ((ms * 1000) % 3600000000) - k * 3600000000 AS ws
       FROM labelled, range(24) r(k) WHERE ms IS NOT NULL)
 GROUP BY ws, sentiment"""
+
+
+FEED_INGEST_SQL = "SELECT DISTINCT seq, arrival_ts, raw FROM messages"
+STREAM_ARCHIVE_SINK_SQL = "SELECT DISTINCT seq, raw FROM messages"
+STREAM_RUNNING_COUNTS_SQL = SENTIMENT_COUNTS_SQL
+
+LANDING_WINDOW_SENTIMENT_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + """
+SELECT window_start, window_end, sentiment, count FROM win
+WHERE epoch_us(window_end) <= (SELECT epoch_us(max(arrival_ts)) FROM messages) - 7 * 3600000000"""
+
+SNAPSHOT_PUBLISH_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + "SELECT window_end, sentiment, count FROM win"
+
+PUSH_COUNTS_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + """
+SELECT window_end, sentiment, count, '{"sentiment":"' || sentiment || '","count":' || count || '}' AS payload FROM win"""
+
+SLIDE_EVENT_ORDER_SQL = LABELLED_FEED.rstrip("\n") + _windowed(3600, 300) + """,
+events AS (
+  SELECT window_end, 'row' AS kind, 1 AS k, sentiment, count FROM win
+  UNION ALL SELECT DISTINCT window_end, 'begin', 0, NULL, NULL FROM win
+  UNION ALL SELECT DISTINCT window_end, 'end', 2, NULL, NULL FROM win
+)
+SELECT (row_number() OVER (ORDER BY window_end, k, sentiment) - 1)::BIGINT AS event_index, window_end, kind, sentiment, count
+FROM events"""
+
+STREAM_LATE_ROWS_SQL = LABELLED_FEED.rstrip("\n") + """,
+m AS (SELECT DISTINCT seq, arrival_ts FROM messages),
+s AS (
+  SELECT seq, epoch_us(arrival_ts) AS us,
+         max(epoch_us(arrival_ts)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM m
+)
+SELECT 600::BIGINT AS delay_seconds, count(*)::BIGINT AS messages,
+       count_if(us < prev - 600000000)::BIGINT AS late_messages,
+       count_if(us < prev - 600000000 AND seq IN (SELECT seq FROM labelled))::BIGINT AS late_kept_posts
+FROM s"""

@@ -42,7 +42,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="moodtide-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodtide-tests-"))
     yield session
 
 
