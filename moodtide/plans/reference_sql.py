@@ -479,3 +479,19 @@ SELECT 600::BIGINT AS delay_seconds, count(*)::BIGINT AS messages,
        count_if(us < prev - 600000000)::BIGINT AS late_messages,
        count_if(us < prev - 600000000 AND seq IN (SELECT seq FROM labelled))::BIGINT AS late_kept_posts
 FROM s"""
+
+
+SCORER_AGREEMENT_SQL = r"""
+WITH per_post AS (
+  SELECT post_id, arg_min(text, rating_id) AS text,
+         count_if(rating IN ('positive', 'neutral', 'negative')) AS valid,
+         count_if(rating = 'positive') AS p, count_if(rating = 'neutral') AS u, count_if(rating = 'negative') AS n
+  FROM rated_posts GROUP BY post_id
+),
+rated AS (
+  SELECT post_id AS seq, text,
+         CASE WHEN 2 * p > valid THEN 'positive' WHEN 2 * u > valid THEN 'neutral' WHEN 2 * n > valid THEN 'negative' END AS rating
+  FROM per_post
+),
+with_rating AS (SELECT * FROM rated WHERE rating IS NOT NULL),""" + labelled_ctes("with_rating") + """
+SELECT rating, sentiment AS predicted, count(*)::BIGINT AS posts FROM labelled GROUP BY rating, sentiment"""
