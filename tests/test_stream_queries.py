@@ -125,3 +125,22 @@ def test_late_rows_dropped_by_short_watermark(spark, tmp_path):
     assert jobs.rows_dropped_as_late(q) >= 1
     got = committed_counts(spark, str(tmp_path / "pub")).where("sentiment = 'positive'").collect()
     assert all(r["count"] == 1 for r in got)
+
+
+def test_window_counts_merge_equals_batch(spark, medium, tmp_path):
+    from moodtide.operators.merge import WindowCountsTable
+    from moodtide.plans.merge import window_counts_merge
+    from moodtide.plans.windows import sliding_counts_hour
+
+    folder = str(tmp_path / "counts")
+    got = window_counts_merge(spark, medium, increments=4, folder=folder)
+    assert_same(got, duck(medium), R.SLIDING_COUNTS_HOUR_SQL)
+    table = WindowCountsTable(spark, folder)
+    before = spark_rows(table.counts())
+    # re-merging every increment, and an overlapping one, changes nothing
+    from moodtide.sources.tables import read_messages
+
+    lex = read_lexicon(spark, medium)
+    assert not table.merge(read_messages(spark, medium), "run-0000", lex)
+    table.merge(read_messages(spark, medium).where("seq % 2 = 0"), "replayed-evens", lex)
+    assert spark_rows(table.counts()) == before == spark_rows(sliding_counts_hour(spark, medium))
