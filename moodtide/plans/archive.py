@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.text import DEFAULT_KEYWORDS
+from moodtide.operators.capture import first_n
 from moodtide.operators.counts import DAILY, label_counts, sliding_label_counts
 from moodtide.operators.messages import classify, distinct_messages
 from moodtide.functions.text import mentions_any
@@ -77,5 +78,5 @@ def capture_to_archive(spark: SparkSession, tables_dir: str, n: int = 1, folder:
     folder under the checkpoint folder.
     """
     target = folder or work_path(spark, "archives", "capture")
-    first = distinct_messages(read_messages(spark, tables_dir)).orderBy("arrival_ts", "seq").limit(n)
+    first = first_n(read_messages(spark, tables_dir), n).select("seq", "arrival_ts", "raw")
     return append_indented(first, target)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions import messages as M
+from moodtide.operators.capture import first_n
 from moodtide.operators.messages import classify, distinct_messages
 from moodtide.sinks.tables import replace_table, work_path
 from moodtide.sinks.topic import topic_records
@@ -62,9 +63,10 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_first_n(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The first ``n`` messages by arrival (then ``seq``), nothing filtered: ``seq, arrival_ts, raw``.
 
-    Spark plans this as a top-N per partition and one small merge.
+    Keys are chosen by a top-N over narrow columns and the rows fetched by a
+    broadcast semi-join of those ``n`` keys, so the feed is never shuffled.
     """
-    return distinct_messages(read_messages(spark, tables_dir)).orderBy("arrival_ts", "seq").limit(n)
+    return first_n(read_messages(spark, tables_dir), n).select("seq", "arrival_ts", "raw")
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

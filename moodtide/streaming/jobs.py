@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtide.functions.scoring import Lexicon
-from moodtide.functions.text import DEFAULT_KEYWORDS
+from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 from moodtide.operators.counts import HOURLY
-from moodtide.operators.messages import classify, kept_posts
+from moodtide.operators.messages import classify
 from moodtide.operators.scoring import score_text
 from moodtide.sources.tables import MESSAGES_SCHEMA
 from moodtide.sources.topic import DEFAULT_TOPIC, topic_messages
@@ -51,15 +51,46 @@ def without_redeliveries(stream: DataFrame, delay: str = DEFAULT_DELAY, time_col
     return stream.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
 
 
+INGEST_METRICS = "ingest"
+
+
 def labelled_stream(
-    messages: DataFrame, lexicon: Lexicon, keywords: Sequence[str] = DEFAULT_KEYWORDS
+    messages: DataFrame, lexicon: Lexicon, keywords: Sequence[str] = DEFAULT_KEYWORDS, observe: bool = True
 ) -> DataFrame:
-    """Kept, labelled posts of a message stream: ``arrival_ts, sentiment`` (plus ``seq`` if present)."""
+    """Kept, labelled posts of a message stream: ``arrival_ts, sentiment`` (plus ``seq`` if present).
+
+    With ``observe``, each micro-batch reports (under ``ingest`` in its
+    progress) how many messages it read and how many were malformed, notices,
+    non-records or without text, computed on the rows
+    already parsed for the filter.
+    """
     cols = [c for c in ("seq", "arrival_ts") if c in messages.columns]
-    scored = score_text(kept_posts(messages.select(*cols, "raw"), keywords), lexicon)
+    msgs = classify(messages.select(*cols, "raw"))
+    if observe:
+        kind = F.col("kind")
+        msgs = msgs.observe(
+            INGEST_METRICS,
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(kind == "malformed").alias("malformed"),
+            F.count_if(kind == "non_record").alias("non_record"),
+            F.count_if(kind == "delete").alias("delete_notice"),
+            F.count_if((kind == "record") & F.col("text").isNull()).alias("no_text"),
+        )
+    kept = msgs.where((F.col("kind") == "record") & F.col("text").isNotNull() & mentions_any(F.col("text"), keywords))
+    scored = score_text(kept.select(*cols, "text"), lexicon)
     return scored.select(*cols, "sentiment")
 
 
+def ingest_metrics(query: StreamingQuery) -> dict[str, int]:
+    """Totals of the ``ingest`` metrics over the query's recent micro-batches."""
+    totals: dict[str, int] = {}
+    for p in query.recentProgress:
+        observed = (p.get("observedMetrics") or {}).get(INGEST_METRICS) if isinstance(p, dict) else None
+        for k, v in (observed or {}).items():
+            totals[k] = totals.get(k, 0) + int(v or 0)
+    return totals
+
+
 def window_counts_stream(
     labelled: DataFrame, size_s: int = HOURLY[0], slide_s: int = HOURLY[1], time_col: str = "arrival_ts"
 ) -> DataFrame:
@@ -139,7 +170,12 @@ def topic_window_query(
 
     A value repeated at another offset is another record and counts again.
     """
-    msgs = topic_messages(records, topic).withWatermark("arrival_ts", delay)
+    decoded = records.where(F.col("topic") == F.lit(topic)).observe(
+        "topic", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.col("value").isNotNull() & F.try_validate_utf8(F.col("value").cast("string")).isNull()).alias("not_utf8"),
+    )
+    msgs = topic_messages(decoded, topic).withWatermark("arrival_ts", delay)
     counts = window_counts_stream(labelled_stream(msgs, lexicon, keywords))
     return start(counts, checkpoint, foreach_batch=publish, trigger=trigger)
 
