@@ -121,7 +121,7 @@ def python_scorer(spark: SparkSession, tables_dir: str, func=None, keywords: Seq
 def score_documents(spark: SparkSession, tables_dir: str, lexicon: Lexicon | None = None) -> DataFrame:
     """Any text table scored the same way: every document's ``doc_id, polarity, sentiment``."""
     lex = lexicon if lexicon is not None else read_lexicon(spark, tables_dir)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents", spread_key="doc_id").select("doc_id", "text")
     return score_text(docs, lex).select("doc_id", "polarity", "sentiment")
 
 

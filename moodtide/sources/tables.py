@@ -23,13 +23,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy per-row work.
+
+    Parsing and scoring cost far more than reading. A large input already
+    has more splits than the cluster has cores and is left as it is; an input
+    with fewer splits (a few big row groups) would leave cores idle, so it is
+    hash-partitioned on ``key`` into one partition per core (no sort, and
+    the same rows land in the same partition on a retry).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_key: str | None = None) -> DataFrame:
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df, spread_key) if spread_key else df
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed feed: ``seq``, ``arrival_ts``, ``raw``; redeliveries included."""
-    return read_table(spark, tables_dir, "messages").select("seq", "arrival_ts", "raw")
+    return read_table(spark, tables_dir, "messages", spread_key="seq").select("seq", "arrival_ts", "raw")
 
 
 def read_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
