@@ -15,8 +15,10 @@ The score is a signed number in [-1, 1]; its sign picks the label. Rules:
 5. polarity = sum(v) / (20000 * hits), and 0 with no hits.
 
 Integer sums keep the ``== 0`` test exact. Everything runs inside the JVM as
-higher-order array functions; the lexicon is a literal map in the plan, so it
-is shipped with the task and never joined.
+higher-order array functions. A lexicon of up to ``MAX_LEXICON_TERMS`` terms
+is a literal map in the plan, shipped with the task and never joined; a larger
+one stays a table and batch jobs score against it with joins (see
+:func:`moodtide.operators.scoring.score_text`), with the same rules.
 """
 
 from __future__ import annotations
@@ -35,36 +37,55 @@ LABELS: tuple[str, ...] = (POSITIVE, NEUTRAL, NEGATIVE)
 TOKEN_PATTERN = r"[a-z]+(?:'[a-z]+)?|[.!?,;]"
 NEGATORS: tuple[str, ...] = ("not", "no", "never")
 
-# A lexicon is configuration: it is pulled to the driver and embedded in the
-# plan. Beyond this many terms, map lookups in the plan get slow and the
-# lexicon should be scored by a join instead.
+# A lexicon of at most this many terms is pulled to the driver and embedded in
+# the plan. A larger one is never collected: it is kept as a table and batch
+# jobs score against it with joins.
 MAX_LEXICON_TERMS = 20_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Word weights (-100..100) and intensifier percentages."""
+    """Word weights (-100..100) and intensifier percentages.
+
+    Either embedded (``words`` and ``intensifiers`` hold the terms) or, when
+    too large to embed, a ``table`` of ``(term, weight, kind)`` rows.
+    """
 
     words: Mapping[str, int] = field(default_factory=dict)
     intensifiers: Mapping[str, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+
+    @property
+    def embedded(self) -> bool:
+        return self.table is None
 
     @classmethod
-    def from_table(cls, df: DataFrame) -> Lexicon:
-        """Build from a ``(term, weight, kind)`` table, kind ``word``/``intensifier``."""
-        rows = (
-            df.select("term", "weight", "kind")
-            .where(F.col("term").isNotNull() & F.col("weight").isNotNull())
-            .limit(MAX_LEXICON_TERMS + 1)
-            .collect()
+    def from_table(cls, df: DataFrame, max_terms: int = MAX_LEXICON_TERMS) -> Lexicon:
+        """Build from a ``(term, weight, kind)`` table, kind ``word``/``intensifier``.
+
+        At most ``max_terms + 1`` rows reach the driver; a lexicon with more
+        terms is returned as a table, never collected.
+        """
+        usable = df.select("term", "weight", "kind").where(
+            F.col("term").isNotNull() & F.col("weight").isNotNull()
         )
-        if len(rows) > MAX_LEXICON_TERMS:
-            raise ValueError(
-                f"lexicon has more than {MAX_LEXICON_TERMS} terms; too large to embed in a plan"
-            )
+        rows = usable.limit(max_terms + 1).collect()
+        if len(rows) > max_terms:
+            return cls(table=usable)
         words = {r.term: int(r.weight) for r in rows if r.kind == "word"}
         intens = {r.term: int(r.weight) for r in rows if r.kind == "intensifier"}
         return cls(words, intens)
 
+    def terms(self, kind: str) -> DataFrame:
+        """``term, weight`` rows of one kind of a table lexicon, one per term."""
+        if self.table is None:
+            raise ValueError("an embedded lexicon has no table")
+        return (
+            self.table.where(F.col("kind") == kind)
+            .groupBy("term")
+            .agg(F.max("weight").cast("int").alias("weight"))
+        )
+
 
 def _map_literal(entries: Mapping[str, int]) -> Column:
     if not entries:
@@ -80,6 +101,26 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(clean_text), F.lit(TOKEN_PATTERN), F.lit(0))
 
 
+def hit_value(w: Column, m: Column, prev: Column, prev2: Column) -> Column:
+    """Signed value of one token (rules 3 and 4); NULL when it is not a hit.
+
+    ``w`` is the token's word weight, ``m`` the intensifier percentage of the
+    token before it, ``prev`` and ``prev2`` the two tokens before it.
+    """
+    q = F.when(m.isNotNull(), prev2).otherwise(prev)
+    raw = w.cast("bigint") * F.coalesce(m, F.lit(100)).cast("bigint")
+    v = F.greatest(F.lit(-10000).cast("bigint"), F.least(F.lit(10000).cast("bigint"), raw))
+    negated = F.coalesce(q.isin(*NEGATORS) | q.endswith("n't"), F.lit(False))
+    return F.when(w.isNotNull(), v * F.when(negated, -1).otherwise(2))
+
+
+def polarity_from_sums(total: Column, hits: Column) -> Column:
+    """Rule 5: ``sum(v) / (20000 * hits)``, and 0 with no hits."""
+    return F.when(F.coalesce(hits, F.lit(0)) == 0, F.lit(0.0)).otherwise(
+        total.cast("double") / (F.lit(20000.0) * hits.cast("double"))
+    )
+
+
 def polarity_of_tokens(toks: Column, lexicon: Lexicon) -> Column:
     """Polarity of a token array (see the module rules).
 
@@ -87,18 +128,15 @@ def polarity_of_tokens(toks: Column, lexicon: Lexicon) -> Column:
     for every token, so an expression here would be re-evaluated per token.
     Use :func:`moodtide.operators.scoring.score_text` on DataFrames.
     """
+    if not lexicon.embedded:
+        raise ValueError("a table lexicon is scored by joins: use score_text with a key")
     words = _map_literal(lexicon.words)
     intens = _map_literal(lexicon.intensifiers)
 
     def contribution(tok: Column, i: Column) -> Column:
-        w = F.try_element_at(words, tok)
         prev = F.get(toks, i - 1)
         m = F.try_element_at(intens, prev)
-        q = F.when(m.isNotNull(), F.get(toks, i - 2)).otherwise(prev)
-        raw = w.cast("bigint") * F.coalesce(m, F.lit(100)).cast("bigint")
-        v = F.greatest(F.lit(-10000).cast("bigint"), F.least(F.lit(10000).cast("bigint"), raw))
-        negated = F.coalesce(q.isin(*NEGATORS) | q.endswith("n't"), F.lit(False))
-        return F.when(w.isNotNull(), v * F.when(negated, -1).otherwise(2))
+        return hit_value(F.try_element_at(words, tok), m, prev, F.get(toks, i - 2))
 
     def add(acc: Column, x: Column) -> Column:
         return F.when(x.isNull(), acc).otherwise(
@@ -106,9 +144,7 @@ def polarity_of_tokens(toks: Column, lexicon: Lexicon) -> Column:
         )
 
     def finish(acc: Column) -> Column:
-        return F.when(acc["n"] == 0, F.lit(0.0)).otherwise(
-            acc["s"].cast("double") / (F.lit(20000.0) * acc["n"].cast("double"))
-        )
+        return polarity_from_sums(acc["s"], acc["n"])
 
     start = F.struct(F.lit(0).cast("bigint").alias("s"), F.lit(0).cast("bigint").alias("n"))
     score = F.aggregate(F.transform(toks, contribution), start, add, finish)

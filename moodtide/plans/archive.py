@@ -32,7 +32,9 @@ def _archive_posts(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
     kept = posts.where((F.col("kind") == "record") & F.col("text").isNotNull() & mentions_any(F.col("text"), keywords))
     ms = F.when(F.col("timestamp_ms").rlike("^[0-9]+$"), F.col("timestamp_ms").try_cast("bigint"))
     kept = kept.withColumn("post_ts", F.timestamp_millis(ms))
-    return score_text(kept.select("file_name", "doc_index", "text", "post_ts"), read_lexicon(spark, tables_dir))
+    return score_text(
+        kept.select("file_name", "doc_index", "text", "post_ts"), read_lexicon(spark, tables_dir), key=("file_name", "doc_index")
+    )
 
 
 def archive_sentiment_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:

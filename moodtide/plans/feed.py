@@ -28,7 +28,7 @@ def labelled_posts(
     include ``seq``) go through the de-duplication shuffle, so counting jobs
     shuffle ids and labels rather than post text.
     """
-    scored = score_text(kept_posts(messages, keywords), lexicon)
+    scored = score_text(kept_posts(messages, keywords), lexicon, key="seq")
     return distinct_messages(scored.select(*columns))
 
 

@@ -31,7 +31,7 @@ def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion table of consensus ratings against lexicon labels: ``rating, predicted, posts``."""
-    scored = score_text(_rated(spark, tables_dir), read_lexicon(spark, tables_dir), label_col="predicted")
+    scored = score_text(_rated(spark, tables_dir), read_lexicon(spark, tables_dir), label_col="predicted", key="post_id")
     return scored.groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("posts"))
 
 

@@ -63,7 +63,7 @@ def score_posts(spark: SparkSession, tables_dir: str, lexicon: Lexicon | None =
     """Every post with text, scored without a keyword filter: ``seq, text, polarity, sentiment``."""
     lex = lexicon if lexicon is not None else read_lexicon(spark, tables_dir)
     posts = posts_with_text(read_messages(spark, tables_dir)).select("seq", "text")
-    return distinct_messages(score_text(posts, lex))
+    return distinct_messages(score_text(posts, lex, key="seq"))
 
 
 def polarity_score(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
@@ -122,7 +122,7 @@ def score_documents(spark: SparkSession, tables_dir: str, lexicon: Lexicon | Non
     """Any text table scored the same way: every document's ``doc_id, polarity, sentiment``."""
     lex = lexicon if lexicon is not None else read_lexicon(spark, tables_dir)
     docs = read_table(spark, tables_dir, "documents", spread_key="doc_id").select("doc_id", "text")
-    return score_text(docs, lex).select("doc_id", "polarity", "sentiment")
+    return score_text(docs, lex, key="doc_id").select("doc_id", "polarity", "sentiment")
 
 
 def keyword_hit_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:

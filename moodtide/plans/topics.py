@@ -33,7 +33,7 @@ def topic_posts(messages: DataFrame, topics: Mapping[str, Sequence[str]], lexico
     if not tags:
         return messages.sparkSession.createDataFrame([], "seq bigint, arrival_ts timestamp, topic string, sentiment string")
     tagged = posts.withColumn("_topics", F.array_compact(F.array(*tags))).where(F.size("_topics") > 0)
-    scored = score_text(tagged, lexicon).select("seq", "arrival_ts", "_topics", "sentiment")
+    scored = score_text(tagged, lexicon, key="seq").select("seq", "arrival_ts", "_topics", "sentiment")
     return distinct_messages(scored).select("seq", "arrival_ts", F.explode("_topics").alias("topic"), "sentiment")
 
 
