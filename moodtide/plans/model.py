@@ -17,6 +17,7 @@ from moodtide.operators import model as ML
 from moodtide.operators.counts import HOURLY, label_counts, sliding_label_counts
 from moodtide.operators.messages import distinct_messages, kept_posts
 from moodtide.operators.ratings import consensus
+from moodtide.operators.reports import with_report_columns
 from moodtide.operators.scoring import score_text
 from moodtide.sinks.tables import work_path
 from moodtide.sources.tables import read_lexicon, read_messages, read_table
@@ -74,3 +75,17 @@ def model_window_counts(spark: SparkSession, tables_dir: str, keywords: Sequence
 def model_sentiment_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Kept posts per model label over the whole feed."""
     return label_counts(_model_labels(spark, tables_dir, keywords))
+
+
+def model_window_report(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """The hourly window report with labels from the trained model.
+
+    Same columns as the lexicon report (``window_start, window_end,
+    sentiment, count, total, emoji, color, percent, caption``), so the two
+    can be read side by side.
+    """
+    labelled = _model_labels(spark, tables_dir, keywords).select("seq", "arrival_ts", "sentiment")
+    counted = sliding_label_counts(labelled, *HOURLY, with_total=True)
+    return with_report_columns(counted).select(
+        "window_start", "window_end", "sentiment", "count", "total", "emoji", "color", "percent", "caption"
+    )

@@ -32,6 +32,18 @@ def published_documents(entries: DataFrame) -> DataFrame:
     return grouped.select("receiver", "close_event_id", F.concat(F.lit("var data = ["), body, F.lit("];")).alias("document"))
 
 
+def receiver_current_document(spark: SparkSession, tables_dir: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """The document each receiver serves now: its newest publication.
+
+    ``receiver, close_event_id, document``. Only the newest publication of
+    each receiver is gathered: its close id is found with a per-receiver
+    maximum, and the entries are cut to it with a semi-join before grouping.
+    """
+    entries = receiver_snapshots(spark, tables_dir, bucket_size)
+    newest = entries.groupBy("receiver").agg(F.max("close_event_id").alias("close_event_id"))
+    return published_documents(entries.join(newest, ["receiver", "close_event_id"], "left_semi"))
+
+
 def receiver_protocol_audit(spark: SparkSession, tables_dir: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Per receiver, how many requests had each outcome: ``receiver, outcome, requests``."""
     return outcome_counts(_replayed(spark, tables_dir, bucket_size))

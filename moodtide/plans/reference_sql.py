@@ -272,6 +272,19 @@ FROM (SELECT t.topic, l.sentiment,
       FROM tagged t JOIN labelled l ON l.seq = t.seq, range(12) r(k))
 GROUP BY topic, ws, sentiment"""
 
+TOPIC_WINDOW_REPORT_SQL = _with(FEED_CTES, _TOPIC_CTES, labelled_ctes("topic_text"), """
+topic_win AS (
+  SELECT topic, make_timestamp(ws) AS window_start, make_timestamp(ws + 3600000000) AS window_end,
+         sentiment, count(*)::BIGINT AS count
+  FROM (SELECT t.topic, l.sentiment,
+               epoch_us(l.arrival_ts) - (epoch_us(l.arrival_ts) % 300000000) - k * 300000000 AS ws
+        FROM tagged t JOIN labelled l ON l.seq = t.seq, range(12) r(k))
+  GROUP BY topic, ws, sentiment
+),
+topic_win_total AS (
+  SELECT *, sum(count) OVER (PARTITION BY topic, window_start)::BIGINT AS total FROM topic_win
+)""") + _report_select("topic_win_total", "topic, window_start, window_end, ").replace("{total}", "total,")
+
 
 # Snapshot documents: entries of readable documents, parsed counts, totals.
 SNAPSHOT_CTES = r"""
@@ -373,6 +386,16 @@ SELECT p.receiver, p.event_id, NULL, NULL FROM outcomes p
 WHERE p.outcome = 'published'
   AND NOT EXISTS (SELECT 1 FROM outcomes b WHERE b.outcome = 'row_buffered' AND b.next_close = p.event_id)"""
 
+RECEIVER_CURRENT_DOCUMENT_SQL = """
+WITH snaps AS (""" + RECEIVER_SNAPSHOTS_SQL + """
+),
+newest AS (SELECT receiver, max(close_event_id) AS close_event_id FROM snaps GROUP BY receiver)
+SELECT s.receiver, s.close_event_id,
+       'var data = [' || coalesce(string_agg(s.entry, ',' ORDER BY s.position) FILTER (WHERE s.position IS NOT NULL), '')
+         || '];' AS document
+FROM snaps s JOIN newest n ON s.receiver = n.receiver AND s.close_event_id = n.close_event_id
+GROUP BY s.receiver, s.close_event_id"""
+
 RECEIVER_PROTOCOL_AUDIT_SQL = _with(RECEIVER_CTES, """
 names(outcome) AS (VALUES ('opened'), ('published'), ('flag_ignored'), ('row_buffered'), ('row_closed'), ('row_unparsed'))""") + """
 SELECT r.receiver, n.outcome, count(o.event_id)::BIGINT AS requests

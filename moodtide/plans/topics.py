@@ -17,6 +17,7 @@ from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import keyword_pattern
 from moodtide.operators.counts import HOURLY, label_counts, sliding_label_counts
 from moodtide.operators.messages import distinct_messages, posts_with_text
+from moodtide.operators.reports import with_report_columns
 from moodtide.operators.scoring import score_text
 from moodtide.sources.tables import read_lexicon, read_messages, read_watch_terms
 
@@ -50,3 +51,15 @@ def topic_hour_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding one-hour counts per label for each topic: ``topic, window_start, window_end, sentiment, count``."""
     counted = sliding_label_counts(_topic_posts(spark, tables_dir), *HOURLY, keys=["topic"])
     return counted.select("topic", "window_start", "window_end", "sentiment", "count")
+
+
+def topic_window_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hourly window of each topic as the page shows it.
+
+    ``topic, window_start, window_end, sentiment, count, total, emoji, color,
+    percent, caption``; shares are of the topic's own window total.
+    """
+    counted = sliding_label_counts(_topic_posts(spark, tables_dir), *HOURLY, keys=["topic"], with_total=True)
+    return with_report_columns(counted).select(
+        "topic", "window_start", "window_end", "sentiment", "count", "total", "emoji", "color", "percent", "caption"
+    )

@@ -26,3 +26,18 @@ def test_model_labels_every_kept_post(spark, medium):
     assert {r.sentiment for r in labels} <= {"positive", "neutral", "negative"}
     windows = model.model_window_counts(spark, medium).collect()
     assert sum(r["count"] for r in windows) == 12 * len(kept)
+
+
+def test_model_window_report_matches_model_counts(spark, medium):
+    counts = {(r.window_start, r.sentiment): r["count"] for r in model.model_window_counts(spark, medium).collect()}
+    report = model.model_window_report(spark, medium).collect()
+    assert {(r.window_start, r.sentiment): r["count"] for r in report} == counts
+    totals: dict = {}
+    for (start, _), n in counts.items():
+        totals[start] = totals.get(start, 0) + n
+    emoji = {"positive": "\U0001F604", "negative": "\U0001F621"}
+    for r in report:
+        assert r.total == totals[r.window_start]
+        bp = (20000 * r["count"] + r.total) // (2 * r.total)
+        assert r.percent == f"{bp // 100}.{bp % 100:02d}%"
+        assert r.caption == f"{emoji.get(r.sentiment, chr(0x1F610))} : {r.percent}"

@@ -58,3 +58,18 @@ def test_small_log(spark):
         got = spark_rows(published_entries(replay(log, bucket)))
         want = [("a", 9, 0, '{"sentiment":"p","count":2}'), ("a", 9, 1, "[1]"), ("a", 12, None, None)]
         assert got == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("bucket", [1 << 20, 3])
+def test_current_document_matches_reference(spark, medium, bucket):
+    df = receiver.receiver_current_document(spark, medium, bucket_size=bucket)
+    assert_same(df, duck(medium), R.RECEIVER_CURRENT_DOCUMENT_SQL)
+
+
+def test_current_document_is_newest(spark, medium):
+    docs = receiver.receiver_current_document(spark, medium).collect()
+    snaps = receiver.receiver_snapshots(spark, medium).collect()
+    newest: dict = {}
+    for s in snaps:
+        newest[s.receiver] = max(newest.get(s.receiver, s.close_event_id), s.close_event_id)
+    assert {d.receiver: d.close_event_id for d in docs} == newest

@@ -23,6 +23,7 @@ CASES = [
     (windows.current_window, R.CURRENT_WINDOW_SQL),
     (topics.topic_sentiment_counts, R.TOPIC_SENTIMENT_COUNTS_SQL),
     (topics.topic_hour_windows, R.TOPIC_HOUR_WINDOWS_SQL),
+    (topics.topic_window_report, R.TOPIC_WINDOW_REPORT_SQL),
 ]
 
 
