@@ -19,12 +19,22 @@ from moodtide.operators.counts import HOURLY, label_counts, sliding_label_counts
 from moodtide.operators.messages import distinct_messages, posts_with_text
 from moodtide.operators.reports import with_report_columns
 from moodtide.operators.scoring import score_text
+from moodtide.operators.tagging import topic_pairs
 from moodtide.sources.tables import read_lexicon, read_messages, read_watch_terms
 
 
-def topic_posts(messages: DataFrame, topics: Mapping[str, Sequence[str]], lexicon: Lexicon) -> DataFrame:
-    """One row per (post, topic) it belongs to: ``seq, arrival_ts, topic, sentiment``."""
+def topic_posts(messages: DataFrame, topics: Mapping[str, Sequence[str]] | DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per (post, topic) it belongs to: ``seq, arrival_ts, topic, sentiment``.
+
+    ``topics`` maps each topic to its terms, or is a ``topic, term`` table
+    too large to embed, which is matched by a join (same result).
+    """
     posts = posts_with_text(messages).select("seq", "arrival_ts", "text")
+    if isinstance(topics, DataFrame):
+        pairs = topic_pairs(posts, topics)
+        tagged = posts.join(pairs, "seq", "left_semi")
+        scored = distinct_messages(score_text(tagged, lexicon, key="seq").select("seq", "arrival_ts", "sentiment"))
+        return scored.join(pairs, "seq").select("seq", "arrival_ts", "topic", "sentiment")
     upper = F.upper(F.col("text"))
     tags = []
     for topic, terms in sorted(topics.items()):

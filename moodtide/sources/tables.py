@@ -15,7 +15,8 @@ from moodtide.functions.scoring import Lexicon
 
 MESSAGES_SCHEMA = "seq bigint, arrival_ts timestamp, raw string"
 
-# Watch terms are configuration and are embedded in plans; this bounds them.
+# Up to this many watch terms are embedded in plans as regular expressions;
+# a larger list stays a table and is matched by a join.
 MAX_WATCH_TERMS = 10_000
 
 
@@ -52,17 +53,23 @@ def read_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
     return Lexicon.from_table(read_table(spark, tables_dir, "lexicon"))
 
 
-def read_watch_terms(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
-    """Keywords per topic from the ``watch_terms`` table (configuration)."""
-    rows = (
+def read_watch_terms(
+    spark: SparkSession, tables_dir: str, max_terms: int = MAX_WATCH_TERMS
+) -> dict[str, list[str]] | DataFrame:
+    """Keywords per topic from the ``watch_terms`` table.
+
+    At most ``max_terms + 1`` rows reach the driver: up to ``max_terms``
+    terms come back as a dict to embed in plans; a longer list comes back as
+    the ``topic, term`` table itself, to be matched by a join.
+    """
+    usable = (
         read_table(spark, tables_dir, "watch_terms")
         .select("topic", "term")
         .where(F.col("topic").isNotNull() & F.col("term").isNotNull())
-        .limit(MAX_WATCH_TERMS + 1)
-        .collect()
     )
-    if len(rows) > MAX_WATCH_TERMS:
-        raise ValueError(f"more than {MAX_WATCH_TERMS} watch terms; too many to embed in a plan")
+    rows = usable.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        return usable
     topics: dict[str, list[str]] = {}
     for r in rows:
         topics.setdefault(r.topic, []).append(r.term)
