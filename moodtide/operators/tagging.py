@@ -14,7 +14,7 @@ stays a table and is matched here with an exact n-gram join:
 A text can only contain a term if it contains the term's first ``GRAM``
 characters, so no match is missed, and the check removes false candidates.
 The gram side is small per post (at most ``GRAM`` rows per character) and
-needs no text; the text is shuffled once, to check the candidates.
+needs no text; the text is shuffled once, by key, with copies removed.
 """
 
 from __future__ import annotations
@@ -60,9 +60,15 @@ def topic_pairs(posts: DataFrame, terms: DataFrame, key: str = "seq", text_col:
     index = normalised_terms(terms).select(
         "topic", "term", F.substring("term", 1, GRAM).alias("_gram")
     )
-    upper = posts.where(F.col(text_col).isNotNull()).select(key, F.upper(F.col(text_col)).alias("_upper"))
+    # One row per post: copies collapse in the map-side partial aggregate, so a
+    # key with a huge number of copies never reaches one task whole, and the
+    # result stays partitioned by key for the check join below.
+    upper = (
+        posts.where(F.col(text_col).isNotNull())
+        .select(key, F.upper(F.col(text_col)).alias("_upper"))
+        .dropDuplicates([key])
+    )
     grams = upper.select(key, F.explode(_grams(F.col("_upper"))).alias("_gram"))
     candidates = grams.join(index, "_gram").select(key, "topic", "term").distinct()
     checked = candidates.join(upper, key).where(F.col("_upper").contains(F.col("term")))
-    # Copies of a post give the same pairs again; one distinct removes them.
     return checked.select(key, "topic").distinct()
