@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import packing, token_store
+from moodtide.llm import decontaminate, language, packing, sharding, token_store, toxicity
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -20,3 +20,41 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document into sequences of at most 4,096 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones; the rest are held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    languages = language.learn_languages(docs.where(~held_out))
+    return language.identify(docs, languages).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality and that it is toxic, the second given the first."""
+    docs = read_table(spark, tables_dir, "documents")
+    chain = toxicity.train_chain(docs, read_table(spark, tables_dir, "labels"), ["quality", "toxic"])
+    return toxicity.score(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in a benchmark passage, and of which items."""
+    found = decontaminate.benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the documents, shuffled, as 16 shards; where each went, and where it would go with one more shard."""
+    path = fresh_path(spark, "llm", "shards")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    sharding.write_shards(docs, path, shards=16)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = sharding.read_slots(spark, path, f"doc_id {kind}, text string")
+    return rows.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        F.col("_shard").alias("shard"), F.col("_slot").alias("slot"), sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
+    )
