@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, language, packing, sharding, token_store, toxicity
+from moodtide.llm import decontaminate, language, packing, sharding, shingle_join, token_store, toxicity
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality and that it is toxic, the second given the first."""
     docs = read_table(spark, tables_dir, "documents")
     chain = toxicity.train_chain(docs, read_table(spark, tables_dir, "labels"), ["quality", "toxic"])
-    return toxicity.score(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+    return toxicity.score(docs, chain).withColumnRenamed("is_toxic", "toxic")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
         F.col("_shard").alias("shard"), F.col("_slot").alias("slot"), sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
     )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least three quarters of their five-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))

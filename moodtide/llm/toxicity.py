@@ -25,11 +25,12 @@ FOLDS = 3
 
 
 class Link(NamedTuple):
-    """One category: the features it looks at, and weights for them, the earlier probabilities and the bias."""
+    """One category: the features it looks at, weights for them, the earlier probabilities and the bias, and where yes begins."""
 
     category: str
     features: np.ndarray
     weights: np.ndarray
+    threshold: float
 
 
 def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +88,18 @@ def predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
+def best_threshold(p: np.ndarray, y: np.ndarray) -> float:
+    """The probability that best parts the labels by F1, half-way to the next row; 0.5 without a positive row."""
+    if not y.any():
+        return 0.5
+    order = np.argsort(-p, kind="stable")
+    p, hits = p[order], np.cumsum(y[order])
+    f1 = 2 * hits / (np.arange(1, len(y) + 1) + y.sum())
+    f1[:-1][p[:-1] == p[1:]] = 0  # equal rows can't be parted
+    best = int(np.argmax(f1))
+    return float(p[best] + (p[best + 1] if best + 1 < len(p) else 0)) / 2
+
+
 def labelled_features(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, feature, labels) of at most ``rows`` labelled documents, chosen by a hash of their id."""
     usable = labels.select("doc_id", *categories).dropna()
@@ -125,17 +138,17 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], r
         y = label[:, k]
         chosen = telling(row, key, y, features) if n else np.zeros(0, np.uint64)
         x = np.column_stack([table(row, key, chosen, n), earlier])
-        chain.append(Link(category, chosen, fit_logistic(x, y)))
         unseen = np.zeros(n)
-        for f in range(FOLDS) if k + 1 < len(categories) else ():
+        for f in range(FOLDS):
             test = fold == f
             unseen[test] = predict(x[test], fit_logistic(x[~test], y[~test]))
+        chain.append(Link(category, chosen, fit_logistic(x, y), best_threshold(unseen, y)))
         earlier = np.column_stack([earlier, unseen.astype(np.float32)])
     return chain
 
 
 def score(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
-    """``doc_id`` and the probability of each category, as ``p_<category>``, for ``docs (doc_id, text)``.
+    """For ``docs (doc_id, text)``: ``doc_id``, each category's probability ``p_<category>`` and answer ``is_<category>``.
 
     A null or empty text is judged by the bias alone. Other columns are ignored.
     """
@@ -155,4 +168,5 @@ def score(docs: DataFrame, chain: Sequence[Link]) -> DataFrame:
                     ["doc_id", *(f"p_{link.category}" for link in chain)])
 
     columns = "".join(f", `p_{link.category}` double" for link in chain)
-    return docs.mapInArrow(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}{columns}")
+    scored = docs.mapInArrow(judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}{columns}")
+    return scored.withColumns({f"is_{link.category}": F.col(f"p_{link.category}") >= link.threshold for link in chain})
