@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _powers: dict[int, np.ndarray] = {}
 

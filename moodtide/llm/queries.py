@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, language, packing, sharding, shingle_join, token_store, toxicity
+from moodtide.llm import decontaminate, language, packing, sharding, shingle_join, token_store, toxicity, vectors
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -63,3 +63,8 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least three quarters of their five-word shingles."""
     return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embedding vectors of one label whose cosine is 0.93 or more, and keep one of each group."""
+    return vectors.similar_vectors(read_table(spark, tables_dir, "embeddings"))

@@ -24,7 +24,7 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 FREQUENT = 64
 SHORT = 64
-BUCKET_SHINGLES = 4 << 20
+BUCKET_SHINGLES = 1 << 20
 
 SETS = "set_key long, n_shingles long"
 MEETINGS = "bucket int, keys binary, sizes binary, shingles binary"
@@ -36,8 +36,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """(row, shingle) without repeats, in the order of rows, then each row's set key and size."""
     rows = len(offsets) - 1
     row, _, shingle = windows(words(data, offsets, FOLDED_WORDS), SHINGLE_WORDS, short=True)
-    bits = max(1, rows.bit_length())
-    order = np.argsort((row.astype(np.uint64) << np.uint64(64 - bits)) | (shingle >> np.uint64(bits)))
+    shingle >>= np.uint64(8)  # 56 bits: seven bytes to move for each
+    bits = max(8, rows.bit_length())
+    order = np.argsort((row.astype(np.uint64) << np.uint64(64 - bits)) | (shingle >> np.uint64(bits - 8)))
     row, shingle = row[order], shingle[order]
     new = np.ones(len(row), dtype=bool)
     new[1:] = (row[1:] != row[:-1]) | (shingle[1:] != shingle[:-1])
@@ -74,6 +75,13 @@ def joined(rows: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), dtype=kind)
 
 
+def widened(data: np.ndarray) -> np.ndarray:
+    """Shingles from seven bytes each."""
+    out = np.zeros((len(data) // 7, 8), np.uint8)
+    out[:, :7] = data.reshape(-1, 7)
+    return out.view(np.uint64).ravel()
+
+
 def repeated_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     """Shingles that occur in two or more different sets, with the number of sets, gathered by set key."""
 
@@ -84,11 +92,11 @@ def repeated_shingles(docs: DataFrame, buckets: int) -> DataFrame:
                 once = np.zeros(len(key), dtype=bool)
                 once[np.unique(key, return_index=True)[1]] = True
                 row, shingle = row[once[row]], shingle[once[row]]
-                found = list(split_by((shingle % np.uint64(buckets)).astype(np.int32), key[row], size[row].astype(np.int32), shingle))
+                found = list(split_by((shingle % np.uint64(buckets)).astype(np.int32), key[row], size[row].astype(np.int32), shingle.view(np.uint8).reshape(-1, 8)[:, :7]))
                 yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()), *(pa.array([f[k] for f in found], pa.binary()) for k in (1, 2, 3))], ["bucket", "keys", "sizes", "shingles"])
 
     def count(rows: pa.Table) -> pa.Table:
-        key, size, shingle = joined(rows, "keys", "u8"), joined(rows, "sizes", "i4"), joined(rows, "shingles", "u8")
+        key, size, shingle = joined(rows, "keys", "u8"), joined(rows, "sizes", "i4"), widened(joined(rows, "shingles", "u1"))
         order = np.lexsort((key, shingle))
         key, size, shingle = key[order], size[order], shingle[order]
         new = np.ones(len(key), dtype=bool)
@@ -97,7 +105,7 @@ def repeated_shingles(docs: DataFrame, buckets: int) -> DataFrame:
         begins = np.flatnonzero(np.diff(shingle, prepend=~shingle[:1]))
         sets = np.repeat(np.diff(begins, append=len(shingle)), np.diff(begins, append=len(shingle)))
         many = sets > 1
-        found = list(split_by((key[many] % np.uint64(buckets)).astype(np.int32), key[many], size[many], shingle[many], sets[many]))
+        found = list(split_by((key[many] % np.uint64(buckets)).astype(np.int32), key[many], size[many], shingle[many], sets[many].astype(np.int32)))
         return pa.table({"part": pa.array([f[0] for f in found], pa.int32())} | {n: pa.array([f[k + 1] for f in found], pa.binary()) for k, n in enumerate(("keys", "sizes", "shingles", "counts"))})
 
     return docs.mapInArrow(scatter, MEETINGS).groupBy("bucket").applyInArrow(count, REPEATED)
@@ -149,7 +157,7 @@ def members(repeated: DataFrame) -> DataFrame:
 
     def sign(rows: pa.Table) -> pa.Table:
         key, size = joined(rows, "keys", "u8"), joined(rows, "sizes", "i4")
-        shingle, sets = joined(rows, "shingles", "u8"), joined(rows, "counts", "i8")
+        shingle, sets = joined(rows, "shingles", "u8"), joined(rows, "counts", "i4")
         order = np.lexsort((shingle, sets, key))
         key, size, shingle, sets = key[order], size[order], shingle[order], sets[order]
         cuts = np.flatnonzero(np.diff(key, prepend=~key[:1], append=~key[-1:]))
@@ -172,20 +180,40 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def similar_sets(sets: DataFrame) -> DataFrame:
-    """``node, root`` of the components of similar sets."""
-    signed = stored(sets.select("set_key", "n_shingles", F.explode("signatures").alias("signature")), "signatures")
-    # First each set meets only the smallest key under its signatures. That joins most groups of copies.
-    least = signed.groupBy("signature").agg(F.min("set_key").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    first = signed.join(least, "signature").where("set_key != b").groupBy(F.col("set_key").alias("a")).agg(F.min("b").alias("b"))
-    links = stored(verified(first, sets), "links")
-    roots = components(links)
-    # Then sets meet under every signature, unless they are in one group already.
-    grouped = signed.join(roots, signed["set_key"] == roots["node"], "left").select("signature", "set_key", "n_shingles", F.coalesce("root", "set_key").alias("root"))
+def with_roots(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """The signatures under which sets of different groups still meet."""
+    grouped = signed.join(roots, signed["set_key"] == roots["node"], "left").select("signature", "set_key", "n_shingles", "n_repeated", F.coalesce("root", "set_key").alias("root"))
     open_ = grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
-    grouped = stored(grouped.join(open_, "signature"), "open-signatures")
-    a, b = grouped.alias("a"), grouped.alias("b")
-    fits = (F.col("a.root") != F.col("b.root")) & (F.col("a.set_key") < F.col("b.set_key")) & (100 * F.least("a.n_shingles", "b.n_shingles") >= PERCENT * F.greatest("a.n_shingles", "b.n_shingles"))
+    return stored(grouped.join(open_, "signature"), "open-signatures")
+
+
+def similar_sets(sets: DataFrame) -> DataFrame:
+    """``node, root`` of the components of similar sets.
+
+    In each round every set is compared with one other: under each signature
+    the sets of other groups point to that of the smallest group, and the one
+    pointed to most often is taken. That joins groups of copies, however
+    large, without forming their pairs. When a round finds nothing new, sets
+    of different groups are compared under all signatures that they share.
+    """
+    signed = stored(sets.select("set_key", "n_shingles", F.size("shingles").alias("n_repeated"), F.explode("signatures").alias("signature")), "signatures")
+    links = sets.sparkSession.createDataFrame([], "a long, b long")
+    roots = sets.sparkSession.createDataFrame([], "node long, root long")
+    while True:
+        grouped = with_roots(signed, roots)
+        least = grouped.groupBy("signature").agg(F.min(F.struct("root", "set_key")).alias("least"))
+        met = grouped.join(least, "signature").where("root != least.root").groupBy(F.col("set_key").alias("a"), F.col("least.set_key").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+        found = stored(verified(met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), sets), "links")
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        roots = components(links)
+    # Two sets share at least PERCENT / (100 + PERCENT) of their summed sizes. The smaller must have
+    # twice that share of its own size in shingles that occur elsewhere, whatever the other set is.
+    total, least = F.col("a.n_shingles") + F.col("b.n_shingles"), F.least("a.n_repeated", "b.n_repeated")
+    a, b = grouped.where((100 + PERCENT) * F.col("n_repeated") >= 2 * PERCENT * F.col("n_shingles")).alias("a"), grouped.alias("b")
+    fits = (F.col("a.root") != F.col("b.root")) & (F.struct("a.n_shingles", "a.set_key") < F.struct("b.n_shingles", "b.set_key"))
+    fits &= (100 * F.col("a.n_shingles") >= PERCENT * F.col("b.n_shingles")) & ((100 + PERCENT) * least >= PERCENT * total)
     rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & fits).select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
     return components(links.unionByName(verified(rest, sets)))
 
