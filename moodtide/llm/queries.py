@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, language, packing, sharding, shingle_join, token_store, toxicity, vectors
+from moodtide.llm import decontaminate, language, packing, passages, sharding, shingle_join, token_store, toxicity, vectors
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embedding vectors of one label whose cosine is 0.93 or more, and keep one of each group."""
     return vectors.similar_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from each document the passages of 50 words or more that an earlier one has."""
+    return passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
