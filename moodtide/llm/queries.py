@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, language, packing, passages, sharding, shingle_join, token_store, toxicity, vectors
+from moodtide.llm import decontaminate, language, packing, passages, sharding, shingle_join, substrings, token_store, toxicity, vectors
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove from each document the passages of 50 words or more that an earlier one has."""
     return passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def substrings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte in a string of 400 bytes that occurs more than once among all documents."""
+    return substrings.remove_repeated_substrings(read_table(spark, tables_dir, "documents")).drop("kept")
