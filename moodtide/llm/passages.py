@@ -162,7 +162,7 @@ def cut(docs: DataFrame, size: int) -> DataFrame:
                     np.add.at(edge, at + size, -1)
                     found = [found[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
                 kept = b" ".join(found)
-                out.append((n, n - len(found), kept.decode(), hashlib.sha256(kept).hexdigest()))
+                out.append((n, n - len(found), text.as_py() if len(found) == n else kept.decode(), hashlib.sha256(kept).hexdigest()))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds))], ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
 
@@ -173,8 +173,9 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     """``doc_id, n_words, n_removed, kept, kept_sha256`` for ``docs (doc_id, text)``.
 
     A word goes if it stands in a window of ``size`` words whose sequence also
-    begins in a document with a smaller ``doc_id``; ``kept`` has the other
-    words, joined by spaces. Words are runs without white space and count as
+    begins in a document with a smaller ``doc_id``. ``kept`` is the text itself
+    where nothing goes, else the other words joined by spaces; the checksum is
+    always that of the joined words. Words are runs without white space and count as
     they are. Passages repeated only within a document stay. A null text has
     no words. ``doc_id`` must be unique; other columns are ignored.
     """
