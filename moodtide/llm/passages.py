@@ -73,7 +73,9 @@ def recompress(keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndar
         keep = np.ones(len(name), dtype=bool)
         keep[after] = False
         name, begin, end, low, high, row = (x[keep] for x in (name, begin, end, low, high, row))
-    return name, low, high
+    # Wide symbols come first in the order of names: single words stand in too many texts to tell them apart.
+    narrow = (4 - np.minimum(end - begin, 4)).astype(np.uint64) if n else name
+    return (name >> np.uint64(2)) | (narrow << np.uint64(62)), low, high
 
 
 def window_anchors(keys: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +125,11 @@ def text_anchors(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_words long, anchors array<long>")
 
 
-def shared_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, at, content`` of the windows of ``docs (doc_id, text, anchors)`` that have one of these anchors."""
+def shared_stretches(docs: DataFrame, size: int) -> DataFrame:
+    """The stretches of windows with one of the ``anchors`` of ``docs (doc_id, text, anchors)``.
+
+    ``whole`` is the hash of all the stretch's words, ``windows`` has that of each window.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,14 +141,39 @@ def shared_windows(docs: DataFrame, size: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(shared)), np.diff(shared.offsets.to_numpy()))
                 of = np.searchsorted(w.first, start, side="right") - 1
                 hit = np.isin(anchor + mix(of), shared.flatten().to_numpy().view(np.uint64) + mix(owner))
-                start, content, of = start[hit], content[hit], of[hit]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(of + row)), pa.array(start - w.first[of], pa.int32()), pa.array(content.view(np.int64))], ["doc_id", "at", "content"])
+                start, content, of, anchor = start[hit], content[hit], of[hit], anchor[hit]
+                new = np.ones(len(start), dtype=bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
+                at = np.flatnonzero(new)
+                n = np.diff(at, append=len(start))
+                whole = Prefix(w.key).hash(start[at], start[at] + n + size - 1)
+                windows = pa.ListArray.from_arrays(pa.array(np.append(at, len(start)), pa.int32()), pa.array(content.view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(of[at] + row)), pa.array(start[at] - w.first[of[at]], pa.int32()), pa.array(n, pa.int32()),
+                     pa.array(anchor[at].view(np.int64)), pa.array(whole.view(np.int64)), windows],
+                    ["doc_id", "at", "n", "anchor", "whole", "windows"])
 
-    return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, content long")
+    return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, at int, n int, anchor long, whole long, windows array<long>")
+
+
+def repeated_stretches(found: DataFrame) -> DataFrame:
+    """``doc_id, at, n``: runs of windows that an earlier document has.
+
+    Most stretches repeat as a whole. Only the first document of each, and
+    only if its anchor has other stretches too, is compared window by window.
+    """
+    kinds = found.groupBy("anchor", "whole").agg(F.min("doc_id").alias("least"))
+    rivals = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("rivals"))
+    kinds = stored(kinds.join(rivals, "anchor"), "passage-kinds")
+    again = found.select("doc_id", "at", "n", "anchor", "whole").join(kinds, ["anchor", "whole"]).where("doc_id > least").select("doc_id", "at", "n")
+    first = found.join(kinds.where("rivals > 1").withColumnRenamed("least", "doc_id"), ["anchor", "whole", "doc_id"])
+    single = stored(first.select("doc_id", "at", F.posexplode("windows").alias("k", "content")).select("doc_id", (F.col("at") + F.col("k")).alias("at"), "content"), "passage-windows")
+    earliest = single.groupBy("content").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most")
+    return again.unionByName(single.join(earliest, "content").where("doc_id > least").select("doc_id", "at", F.lit(1).alias("n")))
 
 
 def cut(docs: DataFrame, size: int) -> DataFrame:
-    """Remove the windows that begin at the words ``removed`` of ``docs (doc_id, text, copy, removed)``."""
+    """Remove the windows that begin in the runs ``removed`` of ``docs (doc_id, text, copy, removed)``."""
     spaces = bytes(WHITE_SPACE)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +187,9 @@ def cut(docs: DataFrame, size: int) -> DataFrame:
                     found = []
                 elif removed.is_valid:
                     edge = np.zeros(n + 1, np.int64)
-                    at = removed.values.to_numpy()
+                    at, run = (removed.values.field(k).to_numpy() for k in ("at", "n"))
                     np.add.at(edge, at, 1)
-                    np.add.at(edge, at + size, -1)
+                    np.add.at(edge, at + run + size - 1, -1)
                     found = [found[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
                 kept = b" ".join(found)
                 out.append((n, n - len(found), text.as_py() if len(found) == n else kept.decode(), hashlib.sha256(kept).hexdigest()))
@@ -189,7 +219,6 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataF
     facts = found.select("doc_id", "text_key").join(originals, "text_key", "left").select("doc_id", F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False)).alias("copy"))
     facts = stored(facts.join(lists, "doc_id", "left"), "passage-facts")
     meeting = docs.join(facts.where(~F.col("copy") & F.col("anchors").isNotNull()).select("doc_id", "anchors"), "doc_id")
-    windows = stored(shared_windows(meeting, size), "passage-windows")
-    earliest = windows.groupBy("content").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most")
-    later = windows.join(earliest, "content").where("doc_id > least").groupBy("doc_id").agg(F.collect_list("at").alias("removed"))
+    stretches = stored(shared_stretches(meeting, size), "passage-stretches")
+    later = repeated_stretches(stretches).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("removed"))
     return cut(docs.join(facts.select("doc_id", "copy").join(later, "doc_id", "left"), "doc_id"), size)
