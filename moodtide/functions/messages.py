@@ -34,14 +34,16 @@ def _strip_json_ws(text: Column) -> Column:
 def parse_json_text(raw: Column) -> Column:
     """VARIANT of ``raw`` when it is exactly one JSON text, else NULL.
 
-    ``try_parse_json`` stops after the first complete value, so junk after it
-    would pass; a JSON text must end in ``}``, ``]``, ``"``, a digit, or the
-    last letter of ``true``/``false``/``null``, which rejects that junk.
+    ``try_parse_json`` stops after the first complete value. So the text must
+    also count as one entry of an array, and of an array within an array:
+    anything after the value, brackets included, breaks one of the two. Texts
+    that don't end as JSON can are refused before that.
     """
     stripped = _strip_json_ws(raw)
     last = F.right(stripped, F.lit(1))
     ends_well = last.isin("}", "]", '"', "e", "l") | last.rlike("^[0-9]$")
-    return F.when(ends_well, F.try_parse_json(raw))
+    entries = lambda opening, closing: F.json_array_length(F.concat(F.lit(opening), raw, F.lit(closing)))
+    return F.when(ends_well & (entries("[", "]") == 1) & (entries("[[", "]]") == 1), F.try_parse_json(raw))
 
 
 def is_json_object(raw: Column, v: Column) -> Column:

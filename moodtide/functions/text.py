@@ -14,10 +14,10 @@ DEFAULT_KEYWORDS: tuple[str, ...] = (
 
 
 def normalise_keywords(keywords: Iterable[str]) -> list[str]:
-    """Upper-case, trimmed, non-empty keywords, first occurrence kept."""
+    """Upper-case, non-empty keywords, first occurrence kept; spaces around them count."""
     seen: dict[str, None] = {}
     for k in keywords:
-        k = (k or "").strip().upper()
+        k = (k or "").upper()
         if k:
             seen.setdefault(k, None)
     return list(seen)

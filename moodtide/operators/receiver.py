@@ -22,13 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.functions.messages import parse_json_text
+
 OPEN, CLOSE, OTHER_FLAG, ROW = "open", "close", "other_flag", "row"
 OUTCOMES = ("opened", "published", "flag_ignored", "row_buffered", "row_closed", "row_unparsed")
 DEFAULT_BUCKET = 1 << 20
 
 
 def _is_object_or_array(body: Column) -> Column:
-    v = F.try_parse_json(body)
+    v = parse_json_text(body)
     head = F.left(F.btrim(body, F.lit(" \t\n\r")), F.lit(1))
     tail = F.right(F.btrim(body, F.lit(" \t\n\r")), F.lit(1))
     return v.isNotNull() & (((head == "{") & (tail == "}")) | ((head == "[") & (tail == "]")))
@@ -36,7 +38,7 @@ def _is_object_or_array(body: Column) -> Column:
 
 def _flag_value(body: Column) -> Column:
     """``true``/``false`` when the body is an object whose ``val`` is that boolean, else NULL."""
-    v = F.try_parse_json(body)
+    v = parse_json_text(body)
     is_obj = F.left(F.btrim(body, F.lit(" \t\n\r")), F.lit(1)) == "{"
     val = F.variant_get(v, "$.val", "variant")
     return F.when(is_obj & (F.schema_of_variant(val) == "BOOLEAN"), F.try_variant_get(v, "$.val", "boolean"))

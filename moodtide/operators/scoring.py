@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numbers
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -122,7 +123,8 @@ def python_scorer(func: Callable[[str], float]):
                 out.append(None)
                 continue
             try:
-                x = float(func(t))
+                x = func(t)
+                x = float(x) if isinstance(x, numbers.Real) else None
             except Exception:
                 x = None
             out.append(None if x is None or x != x else x)

@@ -19,6 +19,9 @@ from moodtide.sources.archive import archive_documents
 from moodtide.sources.tables import read_lexicon, read_messages, read_table
 
 
+LAST_MS = 253_402_300_799_999  # the end of year 9999
+
+
 def pretty_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per document of every capture file: ``file_name, doc_index, doc, valid``."""
     files = read_table(spark, tables_dir, "archive_files").select("file_name", "content")
@@ -31,7 +34,7 @@ def _archive_posts(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
     posts = classify(docs, raw_col="doc", fields=("text", "timestamp_ms"))
     kept = posts.where((F.col("kind") == "record") & F.col("text").isNotNull() & mentions_any(F.col("text"), keywords))
     ms = F.when(F.col("timestamp_ms").rlike("^[0-9]+$"), F.col("timestamp_ms").try_cast("bigint"))
-    kept = kept.withColumn("post_ts", F.timestamp_millis(ms))
+    kept = kept.withColumn("post_ts", F.when(ms <= LAST_MS, F.timestamp_millis(F.least(ms, F.lit(LAST_MS)))))
     return score_text(
         kept.select("file_name", "doc_index", "text", "post_ts"), read_lexicon(spark, tables_dir), key=("file_name", "doc_index")
     )

@@ -137,8 +137,7 @@ def keyword_hit_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[
     if not kws:
         return spark.createDataFrame([], "keyword string, posts bigint")
     counts = posts.agg(*[F.count_if(upper.contains(k)).alias(f"k{i}") for i, k in enumerate(kws)])
-    stack = ", ".join(f"'{k}', k{i}" for i, k in enumerate(kws))
-    return counts.selectExpr(f"stack({len(kws)}, {stack}) AS (keyword, posts)")
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(k).alias("keyword"), F.col(f"k{i}").alias("posts")) for i, k in enumerate(kws)])))
 
 
 INGEST_STAGES = ("rows", "redelivered", "messages", "malformed", "non_record", "delete_notice", "no_text", "no_keyword", "kept")

@@ -8,7 +8,7 @@ the archive view.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +65,8 @@ def rewindow_counts_day(spark: SparkSession, tables_dir: str, keywords: Sequence
 
 def latest_arrival(spark: SparkSession, tables_dir: str) -> datetime | None:
     """The newest arrival time in the landed feed (a one-column scan)."""
-    return read_messages(spark, tables_dir).agg(F.max("arrival_ts")).first()[0]
+    micros = read_messages(spark, tables_dir).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+    return None if micros is None else datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
 
 
 def _current_window_with_total(

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.functions.messages import parse_json_text
+
 from moodtide.functions.report import parse_count
 
 _DOC = r"(?s)^\s*var\s+data\s*=\s*(.*?)\s*;?\s*$"
@@ -20,7 +22,7 @@ _DOC = r"(?s)^\s*var\s+data\s*=\s*(.*?)\s*;?\s*$"
 def snapshot_array(document: Column) -> Column:
     """The document's array as ``array<variant>``, NULL when unreadable."""
     body = F.regexp_extract(document, _DOC, 1)
-    v = F.try_parse_json(body)
+    v = parse_json_text(body)
     is_array = F.btrim(body, F.lit(" \t\n\r")).startswith("[")
     return F.when(is_array & v.isNotNull(), F.try_variant_get(v, "$", "array<variant>"))
 
@@ -47,7 +49,8 @@ def _entry(e: Column, i: Column) -> Column:
 def with_entries(docs: DataFrame, document_col: str = "document") -> DataFrame:
     """Add ``entries`` (array of entry structs), ``n_entries`` and ``total`` per document.
 
-    ``total`` is the sum of the entries' readable counts, NULL when none is.
+    ``total`` is the sum of the entries' readable counts, NULL when none is
+    or the sum doesn't fit.
     """
     arr = snapshot_array(F.col(document_col))
     entries = F.filter(F.transform(arr, _entry), lambda x: x["is_entry"])
@@ -63,8 +66,9 @@ def with_entries(docs: DataFrame, document_col: str = "document") -> DataFrame:
     out = docs.withColumn("entries", with_counts)
     total = F.aggregate(
         F.col("entries"),
-        F.lit(None).cast("bigint"),
-        lambda acc, x: F.when(x["count"].isNull(), acc).otherwise(F.try_add(F.coalesce(acc, F.lit(0).cast("bigint")), x["count"])),
+        F.lit(None).cast("decimal(38,0)"),
+        lambda acc, x: F.when(x["count"].isNull(), acc).otherwise((F.coalesce(acc, F.lit(0).cast("decimal(38,0)")) + x["count"]).cast("decimal(38,0)")),
+        lambda acc: acc.try_cast("bigint"),
     )
     return out.withColumn("n_entries", F.coalesce(F.size("entries"), F.lit(0)).cast("bigint")).withColumn(
         "total", F.when(F.col("entries").isNotNull(), total)

@@ -72,5 +72,5 @@ def read_watch_terms(
         return usable
     topics: dict[str, list[str]] = {}
     for r in rows:
-        topics.setdefault(r.topic, []).append(r.term)
+        topics.setdefault(r.topic, []).append(r.term.strip())
     return topics

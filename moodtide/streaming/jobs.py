@@ -5,8 +5,9 @@ as the batch jobs, one stateful operator, and a sink with a checkpoint, so
 it can be stopped after any micro-batch and restarted without repeating or
 losing input.
 
-Redeliveries are dropped on ``(seq, arrival_ts)`` under the arrival-time
-watermark: copies of a message are identical, so a copy either meets the
+Jobs without time windows drop redeliveries by landing order (``first_deliveries``),
+so a message may be as late as it likes. Window jobs drop them on ``(seq, arrival_ts)``
+under the arrival-time watermark: copies of a message are identical, so a copy either meets the
 state of its first delivery or is older than the watermark and dropped as
 late. State therefore stays bounded by the watermark delay instead of
 growing with every ``seq`` ever seen. The delay must cover how late rows
@@ -51,6 +52,18 @@ def without_redeliveries(stream: DataFrame, delay: str = DEFAULT_DELAY, time_col
     return stream.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
 
 
+def first_deliveries(stream: DataFrame, behind: int = 1_000_000) -> DataFrame:
+    """Drop rows whose ``seq`` was already seen; ``arrival_ts`` plays no part.
+
+    ``seq`` is the order of landing, so a first delivery is never behind the
+    others. State holds the last ``behind`` sequence numbers, within which
+    copies must land.
+    """
+    # A watermark starts at the epoch, and a row at the watermark counts as late.
+    ordered = stream.withColumn("_landed", F.timestamp_seconds(F.col("seq") + 1)).withWatermark("_landed", f"{behind} seconds")
+    return ordered.dropDuplicates(["seq", "_landed"]).drop("_landed")
+
+
 INGEST_METRICS = "ingest"
 
 
@@ -129,13 +142,13 @@ def start(
 
 def feed_ingest_query(stream: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger=None) -> StreamingQuery:
     """Land each distinct message once as Parquet (file sink: exactly once across restarts)."""
-    deduped = without_redeliveries(stream, delay).select("seq", "arrival_ts", "raw")
+    deduped = first_deliveries(stream).select("seq", "arrival_ts", "raw")
     return start(deduped, checkpoint, fmt="parquet", path=out, trigger=trigger)
 
 
 def archive_sink_query(stream: DataFrame, out: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger=None) -> StreamingQuery:
     """Append each distinct message to an archive folder as JSON lines, exactly once."""
-    deduped = without_redeliveries(stream, delay).select("seq", "raw")
+    deduped = first_deliveries(stream).select("seq", "raw")
     return start(deduped, checkpoint, fmt="json", path=out, trigger=trigger)
 
 
@@ -200,7 +213,7 @@ def running_counts_query(
     The state is one row per label; each batch replaces ``table`` with the
     current counts.
     """
-    msgs = without_redeliveries(stream, delay)
+    msgs = first_deliveries(stream)
     counts = labelled_stream(msgs, lexicon, keywords).groupBy("sentiment").agg(F.count(F.lit(1)).alias("count"))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
