@@ -52,10 +52,13 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     sharding.write_shards(docs, path, shards=16)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = sharding.read_slots(spark, path, f"doc_id {kind}, text string")
+    rows = sharding.read_slots(
+        spark, path, f"doc_id {kind}, text string", "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
     return rows.select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"),
         F.col("_shard").alias("shard"), F.col("_slot").alias("slot"), sharding.shard_of(F.col("doc_id"), 17).alias("grown_shard"),
     )
 

@@ -62,9 +62,13 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = SEED, buck
     shuffled.sortWithinPartitions("_shard", "_bucket", "_place").write.partitionBy("_shard").parquet(path)
 
 
-def read_slots(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The written rows with ``_shard`` and ``_slot``, their place in the shard, from 0 without gaps."""
+def read_slots(spark: SparkSession, path: str, schema: str, *columns: Column | str) -> DataFrame:
+    """The written rows with ``_shard`` and ``_slot``, their place in the shard, from 0 without gaps.
+
+    With ``columns``, only these are made from each row and kept.
+    """
     rows = spark.read.schema(f"{schema}, _bucket int, _place long, _shard int").parquet(path)
+    rows = rows.select("_shard", "_bucket", "_place", *columns) if columns else rows
     counts = rows.groupBy("_shard", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select("_shard", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
