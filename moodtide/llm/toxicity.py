@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.llm.components import stored
 from moodtide.llm.decontaminate import LETTERS
 from moodtide.llm.hashing import Prefix, text_pieces, words
 
@@ -56,17 +57,6 @@ def table(row: np.ndarray, key: np.ndarray, features: np.ndarray, rows: int) ->
     return out
 
 
-def telling(row: np.ndarray, key: np.ndarray, label: np.ndarray, n: int) -> np.ndarray:
-    """The ``n`` features whose presence says most about the label, by chi-square, sorted."""
-    keys, at = np.unique(key, return_inverse=True)
-    seen = np.bincount(at, minlength=len(keys))
-    hits = np.bincount(at, weights=label[row], minlength=len(keys))
-    share, rows = label.mean(), len(label)
-    expected = seen * share
-    gain = (hits - expected) ** 2 / np.maximum(expected * (1 - share) * (1 - seen / (rows + 1)), 1e-9)
-    return np.sort(keys[np.argsort(-np.where(seen >= 3, gain, 0), kind="stable")[:n]])
-
-
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
     """Weights of a ridge logistic regression by Newton's method; the last is the bias."""
     x = np.column_stack([x, np.ones(len(x), np.float32)])
@@ -100,9 +90,10 @@ def best_threshold(p: np.ndarray, y: np.ndarray) -> float:
     return float(p[best] + (p[best + 1] if best + 1 < len(p) else 0)) / 2
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, feature, labels) of at most ``rows`` labelled documents, chosen by a hash of their id."""
-    usable = labels.select("doc_id", *categories).dropna()
+def labelled_words(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int) -> DataFrame:
+    """``doc_id``, ``label_0``, ``label_1``..., ``keys`` of at most ``rows`` labelled documents, chosen by a hash of their id."""
+    names = [f"label_{k}" for k in range(len(categories))]
+    usable = labels.select("doc_id", *(F.col(c).cast("double").alias(n) for c, n in zip(categories, names))).dropna()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     docs = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
@@ -112,15 +103,45 @@ def labelled_features(docs: DataFrame, labels: DataFrame, categories: Sequence[s
                 n = len(offsets) - 1
                 row, key = word_features(data, offsets)
                 bounds = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())
-                given = batch.select(["doc_id", *categories]).slice(begin, n)
+                given = batch.select(["doc_id", *names]).slice(begin, n)
                 yield pa.RecordBatch.from_arrays([*given.columns, pa.ListArray.from_arrays(bounds, pa.array(key.view(np.int64)))], [*given.schema.names, "keys"])
 
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *categories))
-    found = docs.mapInArrow(extract, f"{kinds}, keys array<bigint>").toArrow().sort_by("doc_id").combine_chunks()
-    keys = found["keys"].combine_chunks() if found.num_rows else pa.array([], pa.list_(pa.int64()))
-    row = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
-    label = np.column_stack([found[c].to_numpy().astype(float) for c in categories])
-    return row, keys.flatten().to_numpy().view(np.uint64), label
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", *names))
+    return stored(docs.mapInArrow(extract, f"{kinds}, keys array<bigint>"), "labelled-words")
+
+
+def telling(found: DataFrame, categories: int, features: int) -> list[np.ndarray]:
+    """For each category the ``features`` whose presence says most about its label, by chi-square, sorted."""
+    names = [f"label_{k}" for k in range(categories)]
+    rows, *positive = found.agg(F.count(F.lit(1)), *(F.sum(n) for n in names)).first()
+    counts = found.select(*names, F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("seen"), *(F.sum(n).alias(n) for n in names))
+    counts = stored(counts.where("seen >= 3"), "word-counts")
+    chosen = []
+    for name, hits in zip(names, positive):
+        share = (hits or 0) / max(rows, 1)
+        expected = F.col("seen") * share
+        gain = F.pow(F.col(name) - expected, F.lit(2)) / F.greatest(expected * (1 - share) * (1 - F.col("seen") / (rows + 1)), F.lit(1e-9))
+        best = counts.orderBy(gain.desc(), "key").limit(features).select("key").toArrow()
+        chosen.append(np.sort(best["key"].to_numpy().view(np.uint64)))
+    return chosen
+
+
+def presence(found: DataFrame, features: np.ndarray, categories: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have which of the features, and their labels. Each feature takes one bit on the way to the driver."""
+    names = [f"label_{k}" for k in range(categories)]
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            row = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
+            has = table(row, keys.flatten().to_numpy().view(np.uint64), features, len(keys))
+            bits = pa.array([b.tobytes() for b in np.packbits(has > 0, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", *names]).columns, bits], ["doc_id", *names, "bits"])
+
+    kinds = ", ".join(f"{c} {found.schema[c].dataType.simpleString()}" for c in ("doc_id", *names))
+    rows = found.mapInArrow(mark, f"{kinds}, bits binary").toArrow().sort_by("doc_id")
+    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(rows.num_rows, -(-len(features) // 8))
+    return np.unpackbits(packed, axis=1)[:, :len(features)], np.column_stack([rows[n].to_numpy() for n in names])
 
 
 def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: int = SAMPLE_ROWS, features: int = FEATURES) -> list[Link]:
@@ -129,20 +150,22 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], r
     At most ``rows`` labelled documents are used; rows with a null label teach
     nothing. Without any labelled row every probability will be 0.5.
     """
-    row, key, label = labelled_features(docs, labels, categories, rows)
+    found = labelled_words(docs, labels, categories, rows)
+    chosen = telling(found, len(categories), features)
+    every = np.unique(np.concatenate(chosen))
+    has, label = presence(found, every, len(categories))
     n = len(label)
     fold = np.arange(n) % FOLDS
     earlier = np.zeros((n, 0), np.float32)
     chain = []
     for k, category in enumerate(categories):
         y = label[:, k]
-        chosen = telling(row, key, y, features) if n else np.zeros(0, np.uint64)
-        x = np.column_stack([table(row, key, chosen, n), earlier])
+        x = np.column_stack([has[:, np.searchsorted(every, chosen[k])].astype(np.float32), earlier])
         unseen = np.zeros(n)
         for f in range(FOLDS):
             test = fold == f
             unseen[test] = predict(x[test], fit_logistic(x[~test], y[~test]))
-        chain.append(Link(category, chosen, fit_logistic(x, y), best_threshold(unseen, y)))
+        chain.append(Link(category, chosen[k], fit_logistic(x, y), best_threshold(unseen, y)))
         earlier = np.column_stack([earlier, unseen.astype(np.float32)])
     return chain
 
