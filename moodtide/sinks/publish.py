@@ -3,10 +3,10 @@
 Snapshots: each micro-batch (or batch job) writes its windows' rows under
 ``batches/batch_id=N`` and then a commit marker ``_commits/N``. Readers only
 read batches that have a marker, so a window's rows become visible together
-and a half-written batch is never seen. A retried batch whose marker exists
-is skipped, so publishing the same batch again changes nothing. In append
-mode every (window, label) row of a window is emitted in the same batch, so
-a batch boundary never splits a window.
+and a half-written batch is never seen. Windows that are already committed are
+left out, whatever batch brings them again, and a batch without new windows
+writes nothing. In append mode every (window, label) row of a window is emitted
+in the same batch, so a batch boundary never splits a window.
 
 Pushes: rows are sent from the executors through a caller-supplied
 transport, tagged with the key ``(window_end, sentiment)`` so a receiver that
@@ -16,10 +16,9 @@ keeps one row per key is unaffected by repeated delivery.
 from __future__ import annotations
 
 import json
-import os
 import posixpath
-import uuid
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.report import count_payload
 
 COUNT_COLUMNS = ("window_end", "sentiment", "count")
+CHUNK_ROWS = 1_000
 
 
 class _Files:
@@ -71,18 +71,27 @@ class SnapshotPublisher:
         marker = posixpath.join(self.folder, "_commits", f"{batch_id:020d}")
         if files.exists(marker):
             return
-        rows = batch.select(*[c for c in ("window_start", *COUNT_COLUMNS) if c in batch.columns])
-        if self.print_rows:
-            rows.orderBy("window_end", "sentiment").show(truncate=False)
-        rows.write.mode("overwrite").parquet(posixpath.join(self.folder, "batches", f"batch_id={batch_id}"))
-        files.write_text(marker, json.dumps({"batch_id": batch_id}))
+        columns = [c for c in ("window_start", *COUNT_COLUMNS) if c in batch.columns]
+        committed = committed_counts(batch.sparkSession, self.folder).select("window_end").distinct()
+        rows = batch.join(committed, "window_end", "left_anti").select(*columns).persist()
+        try:
+            if rows.isEmpty():
+                return
+            if self.print_rows:
+                rows.orderBy("window_end", "sentiment").show(truncate=False)
+            rows.write.mode("overwrite").parquet(posixpath.join(self.folder, "batches", f"batch_id={batch_id}"))
+            files.write_text(marker, json.dumps({"batch_id": batch_id}))
+        finally:
+            rows.unpersist()
 
 
 def committed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every committed window count: ``[window_start,] window_end, sentiment, count``."""
+    """Every committed window count: ``[window_start,] window_end, sentiment, count``.
+
+    Fails when the data of a committed batch is missing.
+    """
     ids = [int(n) for n in _Files(spark).list_names(posixpath.join(folder, "_commits")) if n.isdigit()]
     paths = [posixpath.join(folder, "batches", f"batch_id={i}") for i in ids]
-    paths = [p for p in paths if _Files(spark).exists(p)]
     if not paths:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, sentiment string, count bigint")
     return spark.read.parquet(*paths)
@@ -95,27 +104,31 @@ def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(newest, "window_end", "left_semi")
 
 
-class FolderTransport:
-    """A transport that appends each delivered partition as a JSON-lines file.
+class Transport:
+    """Sends rows to a receiver. Each executor sends those of its own partitions, in chunks."""
 
-    Stands in for a receiver endpoint; ``folder`` must be visible to every
-    executor (a shared or local file system).
-    """
+    def send(self, rows: list[dict]) -> None:
+        raise NotImplementedError
+
+    def deliver(self, payloads: DataFrame) -> None:
+        def send_partition(rows: Iterable) -> None:
+            for chunk in batched(rows, CHUNK_ROWS):
+                self.send([r.asDict() for r in chunk])
+
+        payloads.foreachPartition(send_partition)
+
+
+class FolderTransport(Transport):
+    """A transport that appends each delivery to a folder as JSON lines, on any store that Spark can write."""
 
     def __init__(self, folder: str):
         self.folder = folder
 
-    def send(self, rows: list[dict]) -> None:
-        if not rows:
-            return
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"delivery-{uuid.uuid4().hex}.jsonl")
-        with open(path, "w", encoding="utf-8") as f:
-            for r in rows:
-                f.write(json.dumps(r) + "\n")
+    def deliver(self, payloads: DataFrame) -> None:
+        payloads.write.mode("append").json(self.folder)
 
 
-class HttpTransport:
+class HttpTransport(Transport):
     """A transport that POSTs each row as JSON to a receiver URL (no retries)."""
 
     def __init__(self, url: str, timeout_s: float = 10.0):
@@ -131,7 +144,7 @@ class HttpTransport:
             urllib.request.urlopen(req, timeout=self.timeout_s).close()
 
 
-def push_rows(counts: DataFrame, transport) -> None:
+def push_rows(counts: DataFrame, transport: Transport) -> None:
     """Send every count row from the executors, tagged with its key and payload."""
     payloads = counts.select(
         F.unix_micros("window_end").alias("window_end_us"),
@@ -140,10 +153,7 @@ def push_rows(counts: DataFrame, transport) -> None:
         count_payload(F.col("sentiment"), F.col("count")).alias("payload"),
     )
 
-    def send_partition(rows: Iterable) -> None:
-        transport.send([r.asDict() for r in rows])
-
-    payloads.foreachPartition(send_partition)
+    transport.deliver(payloads)
 
 
 def received_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,8 +174,11 @@ class SlideHooks:
         self.begin, self.end, self.transport = begin, end, transport
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        windows = [r.window_end for r in batch.select("window_end").distinct().orderBy("window_end").collect()]
-        for w in windows:
-            self.begin(w)
-            push_rows(batch.where(F.col("window_end") == F.lit(w)), self.transport)
-            self.end(w)
+        rows = batch.persist()
+        try:
+            for w in [r.window_end for r in rows.select("window_end").distinct().orderBy("window_end").collect()]:
+                self.begin(w)
+                push_rows(rows.where(F.col("window_end") == F.lit(w)), self.transport)
+                self.end(w)
+        finally:
+            rows.unpersist()
