@@ -36,11 +36,21 @@ def normalised(rows: pa.ListArray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def bucket_keys(x: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """The bucket of each vector in each table; labels and vector lengths never share one."""
-    random = np.random.default_rng([SEED, x.shape[1]])
-    directions = random.standard_normal((x.shape[1], TABLES * DIRECTIONS))
-    steps = np.floor((x @ directions + random.uniform(0, STEP, TABLES * DIRECTIONS)) / STEP).astype(np.int64)
+def projections(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions for vectors of this length, and where the steps along each begin."""
+    random = np.random.default_rng([SEED, length])
+    return random.standard_normal((length, TABLES * DIRECTIONS)), random.uniform(0, STEP, TABLES * DIRECTIONS)
+
+
+def bucket_keys(x: np.ndarray, label: np.ndarray, drawn: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The bucket of each vector in each table; labels and vector lengths never share one.
+
+    ``drawn`` keeps the projections of each length for the next call.
+    """
+    if x.shape[1] not in drawn:
+        drawn[x.shape[1]] = projections(x.shape[1])
+    directions, begin = drawn[x.shape[1]]
+    steps = np.floor((x @ directions + begin) / STEP).astype(np.int64)
     extra = np.broadcast_to(np.stack([np.arange(TABLES), np.full(TABLES, x.shape[1])], axis=1), (len(x), TABLES, 2))
     labels = np.broadcast_to(label[:, None, None], (len(x), TABLES, 1))
     values = np.concatenate([steps.reshape(len(x), TABLES, DIRECTIONS), extra, labels], axis=2).astype(np.int64).view(np.uint64)
@@ -65,14 +75,16 @@ def by_length(batch: pa.RecordBatch | pa.Table) -> Iterator[pa.Table]:
 
 
 def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    drawn = {}
     for batch in batches:
         for rows in by_length(batch):
-            keys = bucket_keys(normalised(rows["embedding"].combine_chunks()), rows["label"].to_numpy())
+            keys = bucket_keys(normalised(rows["embedding"].combine_chunks()), rows["label"].to_numpy(), drawn)
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(rows["node"].to_numpy(), TABLES))], ["bucket", "node"])
 
 
 def settle(least: float):
     """Links among the vectors that meet in a bucket, or between two blocks of it."""
+    drawn = {}
 
     def links(rows: pa.Table) -> pa.Table:
         out = []
@@ -87,7 +99,7 @@ def settle(least: float):
             if not linked.any():
                 continue
             # A pair counts only in the first table where it meets.
-            keys, here = bucket_keys(x, label), np.uint64(rows["bucket"][0].as_py() & (1 << 64) - 1)
+            keys, here = bucket_keys(x, label, drawn), np.uint64(rows["bucket"][0].as_py() & (1 << 64) - 1)
             for t in range(TABLES):
                 if (keys[:, t] == here).any():
                     break
