@@ -25,11 +25,13 @@ PERCENT = 75
 FREQUENT = 64
 SHORT = 64
 BUCKET_SHINGLES = 1 << 20
+SKETCH_BITS = 512
+ROUND_SHARE = 100  # another round follows if this one linked more than one in so many sets
 
 SETS = "set_key long, n_shingles long"
 MEETINGS = "bucket int, keys binary, sizes binary, shingles binary"
 REPEATED = "part int, keys binary, sizes binary, shingles binary, counts binary"
-MEMBERS = "set_key long, n_shingles long, shingles array<long>, signatures array<long>"
+MEMBERS = "set_key long, n_shingles long, shingles array<long>, signatures array<long>, sketch array<long>"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -152,8 +154,17 @@ def signatures(shingle: np.ndarray, sets: np.ndarray, n: int) -> np.ndarray:
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
+def parities(shingle: np.ndarray) -> np.ndarray:
+    """A bit for each class of shingles: whether the set has an odd number of them.
+
+    A bit that differs between two sets stands for at least one shingle that only one of them has.
+    """
+    odd = np.bincount((shingle >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def members(repeated: DataFrame) -> DataFrame:
-    """Sets that may have a similar one: their repeated shingles and signatures."""
+    """Sets that may have a similar one: their repeated shingles, and signatures and a sketch of these."""
 
     def sign(rows: pa.Table) -> pa.Table:
         key, size = joined(rows, "keys", "u8"), joined(rows, "sizes", "i4")
@@ -165,9 +176,9 @@ def members(repeated: DataFrame) -> DataFrame:
         for a, b in zip(cuts[:-1], cuts[1:]):
             n = int(size[a])
             if len(signed := signatures(shingle[a:b], sets[a:b], n)):
-                out.append((int(key[a].view(np.int64)), n, shingle[a:b].view(np.int64), signed.view(np.int64)))
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(zip(("set_key", "n_shingles", "shingles", "signatures"), kinds))})
+                out.append((int(key[a].view(np.int64)), n, shingle[a:b].view(np.int64), signed.view(np.int64), parities(shingle[a:b])))
+        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
+        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(zip(("set_key", "n_shingles", "shingles", "signatures", "sketch"), kinds))})
 
     return repeated.groupBy("part").applyInArrow(sign, MEMBERS)
 
@@ -193,27 +204,32 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     In each round every set is compared with one other: under each signature
     the sets of other groups point to that of the smallest group, and the one
     pointed to most often is taken. That joins groups of copies, however
-    large, without forming their pairs. When a round finds nothing new, sets
+    large, without forming their pairs. When a round finds little new, sets
     of different groups are compared under all signatures that they share.
+    Most of these pairs are near misses, which their sketches rule out where
+    they meet, so that few pairs leave the join.
     """
     signed = stored(sets.select("set_key", "n_shingles", F.size("shingles").alias("n_repeated"), F.explode("signatures").alias("signature")), "signatures")
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     roots = sets.sparkSession.createDataFrame([], "node long, root long")
+    worthwhile = sets.count() / ROUND_SHARE
     while True:
         grouped = with_roots(signed, roots)
         least = grouped.groupBy("signature").agg(F.min(F.struct("root", "set_key")).alias("least"))
         met = grouped.join(least, "signature").where("root != least.root").groupBy(F.col("set_key").alias("a"), F.col("least.set_key").alias("b")).agg(F.count(F.lit(1)).alias("n"))
         found = stored(verified(met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), sets), "links")
-        if found.isEmpty():
-            break
         links = links.unionByName(found)
+        if found.count() <= worthwhile:
+            break
         roots = components(links)
-    # Two sets share at least PERCENT / (100 + PERCENT) of their summed sizes. The smaller must have
-    # twice that share of its own size in shingles that occur elsewhere, whatever the other set is.
-    total, least = F.col("a.n_shingles") + F.col("b.n_shingles"), F.least("a.n_repeated", "b.n_repeated")
-    a, b = grouped.where((100 + PERCENT) * F.col("n_repeated") >= 2 * PERCENT * F.col("n_shingles")).alias("a"), grouped.alias("b")
+    # Similar sets differ in at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes. They do differ
+    # in what only one document has, and in at least one shingle for each bit of the sketches that isn't equal.
+    near = grouped.join(sets.select("set_key", "sketch"), "set_key").withColumn("own", F.col("n_shingles") - F.col("n_repeated"))
+    # The smaller one shares at least 2 * PERCENT / (100 + PERCENT) of its shingles, whatever the other set is.
+    a, b = near.where((100 + PERCENT) * F.col("n_repeated") >= 2 * PERCENT * F.col("n_shingles")).alias("a"), near.alias("b")
+    apart = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.col("a.own") + F.col("b.own"))
     fits = (F.col("a.root") != F.col("b.root")) & (F.struct("a.n_shingles", "a.set_key") < F.struct("b.n_shingles", "b.set_key"))
-    fits &= (100 * F.col("a.n_shingles") >= PERCENT * F.col("b.n_shingles")) & ((100 + PERCENT) * least >= PERCENT * total)
+    fits &= (100 * F.col("a.n_shingles") >= PERCENT * F.col("b.n_shingles")) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("a.n_shingles") + F.col("b.n_shingles")))
     rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & fits).select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
     return components(links.unionByName(verified(rest, sets)))
 
