@@ -56,14 +56,15 @@ def prefix_ranks(text: np.ndarray, length: int) -> np.ndarray:
     still share a rank are sorted again. ``text`` ends in values of its own.
     """
     n = len(text)
-    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
+    _, rank, counts = np.unique(text, return_inverse=True, return_counts=True)
+    rank = (np.cumsum(counts) - counts)[rank]  # leaves room for each suffix
     depth, tied = 1, np.arange(n)
     while depth < length and len(tied):
         step = min(depth, length - depth)
         second = rank[np.minimum(tied + step, n - 1)] + 1
         second[tied + step >= n] = 0
         key = (rank[tied] << 32) | second
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key, tied = key[order], tied[order]
         new = np.ones(len(key), dtype=bool)
         new[1:] = key[1:] != key[:-1]
@@ -75,9 +76,6 @@ def prefix_ranks(text: np.ndarray, length: int) -> np.ndarray:
         first[1:] = old[1:] != old[:-1]
         begin = np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))
         fresh = old + np.repeat(group, size) - begin
-        if depth == 1:  # the first ranks were dense: make room for each suffix
-            counts = np.bincount(rank, minlength=int(rank.max()) + 1)
-            fresh = (np.cumsum(counts) - counts)[old] + np.repeat(group, size) - begin
         rank[tied] = fresh
         tied = np.sort(tied[np.repeat(size > 1, size)])
         depth += step
