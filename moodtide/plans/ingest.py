@@ -90,10 +90,16 @@ def json_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 
 
 def feed_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records that publish every valid message, unkeyed, as ASCII JSON: ``seq, key, value, topic``.
+    """Publish every valid message, unkeyed, as ASCII JSON to a stored topic: ``seq, key, value, topic``.
 
-    Malformed messages are skipped; ``sinks.topic.write_to_topic`` sends the
-    result to a broker.
+    The topic is the table ``topics/<topic>`` in the shared folder, replaced
+    by each run; ``sinks.topic.write_to_topic`` sends such records to a
+    broker. Malformed messages are skipped. ``topics/<topic>_counts`` has how
+    many messages were ``published`` and ``skipped``.
     """
-    good, _ = quarantine(distinct_messages(read_messages(spark, tables_dir)).select("seq", "raw"))
-    return topic_records(good, topic).select("seq", "key", "value", "topic")
+    good, bad = quarantine(distinct_messages(read_messages(spark, tables_dir).select("seq", "raw")))
+    records = topic_records(good, topic).select("seq", "key", "value", "topic")
+    published = replace_table(records, work_path(spark, "topics", topic))
+    counts = spark.createDataFrame([(published.count(), bad.count())], "published long, skipped long")
+    counts.write.mode("overwrite").parquet(work_path(spark, "topics", f"{topic}_counts"))
+    return published

@@ -9,6 +9,7 @@ import pytest
 
 from moodtide.plans import ingest
 from moodtide.plans import reference_sql as R
+from moodtide.sinks.tables import work_path
 from tests import brute
 from tests.conftest import assert_same, duck
 
@@ -84,3 +85,8 @@ def test_feed_to_topic_values(spark, medium):
         value = bytes(r.value).decode("ascii")
         assert r.key is None and r.topic == "tweets2"
         assert json.loads(value) == json.loads(raws[r.seq])
+    stored = spark.read.parquet(work_path(spark, "topics", "tweets2"))
+    assert stored.count() == len(rows)
+    counts = spark.read.parquet(work_path(spark, "topics", "tweets2_counts")).collect()
+    everything = ingest.read_messages(spark, medium).select("seq").distinct().count()
+    assert [(c.published, c.skipped) for c in counts] == [(len(rows), everything - len(rows))]
