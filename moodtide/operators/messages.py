@@ -21,7 +21,7 @@ from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 _V = "_message_variant"
 
 
-POST_FIELDS = ("text", "id", "screen_name", "lang", "timestamp_ms")
+POST_FIELDS = ("text", "id", "screen_name", "lang", "timestamp_ms", "shared_id")
 
 
 def _field_exprs(v: Column) -> dict[str, Column]:
@@ -31,6 +31,7 @@ def _field_exprs(v: Column) -> dict[str, Column]:
         "screen_name": M.string_member(v, "$.user.screen_name"),
         "lang": M.string_member(v, "$.lang"),
         "timestamp_ms": M.scalar_text(v, "$.timestamp_ms"),
+        "shared_id": M.integer_member(v, "$.retweeted_status.id"),
     }
 
 
@@ -41,7 +42,8 @@ def classify(
 
     Fields are NULL for messages that are not records, or with ``any_object``
     for messages that are not JSON objects (notices and ``{}`` then count).
-    Available fields: ``text``, ``id``, ``screen_name``, ``lang``, ``timestamp_ms``.
+    Available fields: ``text``, ``id``, ``screen_name``, ``lang``, ``timestamp_ms``,
+    ``shared_id`` (the post that this one shares).
 
     The message is parsed once into a VARIANT column; every derived column is
     then produced by a one-row ``inline`` generator. The generator is a fence:
