@@ -11,35 +11,46 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import decontaminate, packing, passages, shingle_join, toxicity
 from moodtide.llm.components import stored
+from moodtide.llm.identity import document_key, document_order
 from moodtide.sources.tables import read_table
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with a key for ``doc_id``, which may be missing or repeated."""
+    return docs.select(document_key().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents whose keys ``found`` has as ``doc_id``."""
+    return docs.withColumn("_key", document_key()).join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier chain calls toxic."""
     chain = toxicity.train_chain(docs, read_table(spark, tables_dir, "labels"), ["quality", "toxic"])
-    return without(docs, toxicity.score(docs, chain).where("is_toxic"))
+    return without(docs, toxicity.score(keyed(docs), chain).where("is_toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares three quarters of its shingles."""
-    return without(docs, shingle_join.similar_groups(docs).where("doc_id != component_id"))
+    """Keep the first document of each group that shares three quarters of its shingles, and one of equal rows."""
+    groups = shingle_join.similar_groups(docs.select(document_order().alias("doc_id"), "text"))
+    later = F.max(F.col("doc_id") != F.col("component_id")).alias("later")
+    found = groups.groupBy(F.col("doc_id.key").alias("doc_id")).agg(later, F.count(F.lit(1)).alias("n")).where("later OR n > 1")
+    found = stored(found, "near-duplicates")
+    repeated = docs.withColumn("_key", document_key()).join(found.where("NOT later").select(F.col("doc_id").alias("_key")), "_key", "left_semi")
+    return without(docs, found).unionByName(repeated.dropDuplicates(["_key"]).select(docs.columns))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. Other texts stay as they are."""
-    cut = passages.remove_repeated_passages(docs).select("doc_id", F.col("kept").alias("text"), F.col("n_removed").alias("_removed"))
-    rest = docs.drop("text").join(cut, "doc_id")
+    cut = passages.remove_repeated_passages(docs, with_row=True).select("row.*", F.col("kept").alias("text"), F.col("n_removed").alias("_removed"))
     n_chars = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return rest.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark passages."""
-    return without(docs, decontaminate.benchmark_overlap(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated"))
+    return without(docs, decontaminate.benchmark_overlap(keyed(docs), read_table(spark, tables_dir, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,14 +91,15 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """
     columns = pieces.columns
 
-    def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
+    def place(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.select(columns).sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
         sequence, offset = sum_of_squares(rows["length"].to_numpy(), capacity)
-        return rows[columns].assign(sequence_id=sequence * groups + key[0], offset=offset)
+        return rows.append_column("sequence_id", pa.array(sequence * groups + key[0].as_py())).append_column("offset", pa.array(offset))
 
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    # With the checksum, documents without an id are dealt over all groups too.
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.groupBy(group.alias("_group")).applyInPandas(place, f"{fields}, sequence_id long, offset long")
+    return pieces.groupBy(group.alias("_group")).applyInArrow(place, f"{fields}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:

@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodtide.llm.components import stored
 from moodtide.llm.hashing import CASED_WORDS, WHITE_SPACE, Prefix, mix, text_pieces, words
+from moodtide.llm.identity import document_order
 
 WINDOW_WORDS = 50
 ROUNDS = 3
@@ -173,8 +175,9 @@ def repeated_stretches(found: DataFrame) -> DataFrame:
 
 
 def cut(docs: DataFrame, size: int) -> DataFrame:
-    """Remove the windows that begin in the runs ``removed`` of ``docs (doc_id, text, copy, removed)``."""
+    """Remove the windows that begin in the runs ``removed`` of ``docs (doc_id, text, copy, removed)``. Other columns are kept."""
     spaces = bytes(WHITE_SPACE)
+    others = docs.drop("text", "copy", "removed").schema
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,31 +197,44 @@ def cut(docs: DataFrame, size: int) -> DataFrame:
                 kept = b" ".join(found)
                 out.append((n, n - len(found), text.as_py() if len(found) == n else kept.decode(), hashlib.sha256(kept).hexdigest()))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds))], ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"])
+            yield pa.RecordBatch.from_arrays([*batch.select(others.names).columns, *(pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds))], [*others.names, "n_words", "n_removed", "kept", "kept_sha256"])
 
-    return docs.mapInArrow(remove, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string, kept_sha256 string")
+    return docs.mapInArrow(remove, T.StructType([*others, *T.StructType.fromDDL("n_words long, n_removed long, kept string, kept_sha256 string")]))
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept, kept_sha256`` for ``docs (doc_id, text)``.
+def places(order: DataFrame) -> DataFrame:
+    """``key, place`` for every different ``doc_id`` of ``order (doc_id)``, a struct with a ``key``: places ascend with it."""
+    ranked = order.distinct().repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return stored(ranked.select("doc_id.key", F.monotonically_increasing_id().alias("place")), "passage-places")
+
+
+def remove_repeated_passages(docs: DataFrame, size: int = WINDOW_WORDS, with_row: bool = False) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept, kept_sha256`` for each row of ``docs (doc_id, text)``.
 
     A word goes if it stands in a window of ``size`` words whose sequence also
-    begins in a document with a smaller ``doc_id``. ``kept`` is the text itself
+    begins in an earlier document. ``kept`` is the text itself
     where nothing goes, else the other words joined by spaces; the checksum is
     always that of the joined words. Words are runs without white space and count as
     they are. Passages repeated only within a document stay. A null text has
-    no words. ``doc_id`` must be unique; other columns are ignored.
+    no words. Documents are in the order of ``doc_id``, those without one
+    last; different texts with the same id are in a fixed order too. Rows equal
+    in both are one document and cut alike. Other columns are ignored;
+    ``with_row`` returns each input row without its text as the struct ``row``.
     """
-    docs = docs.select("doc_id", "text")
-    found = stored(text_anchors(docs, size), "passage-anchors")
+    row = [F.struct(*(c for c in docs.columns if c != "text")).alias("row")] if with_row else []
+    docs = docs.select("doc_id", "text", document_order().alias("order"), *row)
+    found = stored(text_anchors(docs.select(F.col("order").alias("doc_id"), "text"), size), "passage-anchors")
+    texts = found.select("doc_id.key", "text_key", "n_words").distinct().join(places(found.select("doc_id")), "key")
     # Texts that an earlier document has as a whole go as a whole.
-    originals = found.where("n_words > 0").groupBy("text_key").agg(F.min("doc_id").alias("original"))
-    single = found.where(F.size("anchors") > 0).select("doc_id", "text_key", F.explode(F.array_distinct("anchors")).alias("anchor"))
+    originals = texts.where("n_words > 0").groupBy("text_key").agg(F.min("place").alias("original"))
+    copy = F.coalesce(F.col("place") > F.col("original"), F.lit(False))
+    facts = stored(texts.join(originals, "text_key", "left").select("key", "place", "text_key", copy.alias("copy")), "passage-facts")
+    single = found.where(F.size("anchors") > 0).select("text_key", F.explode(F.array_distinct("anchors")).alias("anchor"))
     shared = single.groupBy("anchor").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low != high").select("anchor")
-    lists = single.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    facts = found.select("doc_id", "text_key").join(originals, "text_key", "left").select("doc_id", F.coalesce(F.col("doc_id") > F.col("original"), F.lit(False)).alias("copy"))
-    facts = stored(facts.join(lists, "doc_id", "left"), "passage-facts")
-    meeting = docs.join(facts.where(~F.col("copy") & F.col("anchors").isNotNull()).select("doc_id", "anchors"), "doc_id")
+    lists = single.join(shared, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    firsts = facts.where(~F.col("copy")).join(lists, "text_key").select("key", F.col("place").alias("doc_id"), "anchors")
+    docs = docs.withColumn("key", F.col("order.key")).drop("order")
+    meeting = docs.select("key", "text").join(firsts, "key").select("doc_id", "text", "anchors")
     stretches = stored(shared_stretches(meeting, size), "passage-stretches")
-    later = repeated_stretches(stretches).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("removed"))
-    return cut(docs.join(facts.select("doc_id", "copy").join(later, "doc_id", "left"), "doc_id"), size)
+    later = repeated_stretches(stretches).groupBy(F.col("doc_id").alias("place")).agg(F.collect_set(F.struct("at", "n")).alias("removed"))
+    return cut(docs.join(facts.join(later, "place", "left").select("key", "copy", "removed"), "key").drop("key"), size)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm.components import stored
 from moodtide.llm.hashing import BYTE_VALUES, Prefix, mix, text_pieces
+from moodtide.llm.identity import document_key
 
 LENGTH = 400
 GRAM = 32
@@ -217,15 +218,16 @@ def cut(docs: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` for ``docs (doc_id, text)``.
+    """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256`` for each row of ``docs (doc_id, text)``.
 
     A byte of a text's UTF-8 form goes if it stands in a string of ``length``
     bytes that also starts anywhere else, in the same document or another;
     all occurrences go. ``kept`` has the other bytes and may split a letter.
-    A null text is empty. ``doc_id`` must be unique; other columns are
-    ignored.
+    A null text is empty. Every row is a document, whether or not its
+    ``doc_id`` is missing or repeated. Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    rows = docs.select("doc_id", "text", document_key().alias("key"))
+    docs = rows.select(F.col("key").alias("doc_id"), "text")
     found = stored(text_facts(docs, length), "substring-anchors")
     same = found.groupBy("text_key").agg(F.min("doc_id").alias("original"), (F.count(F.lit(1)) > 1).alias("copied"))
     facts = stored(found.join(same, "text_key").withColumn("original", F.col("doc_id") == F.col("original")), "substring-facts")
@@ -253,4 +255,5 @@ def remove_repeated_substrings(docs: DataFrame, length: int = LENGTH) -> DataFra
     first = F.col("at") - F.coalesce("first", "left")
     last = F.col("at") - F.coalesce(F.col("last"), F.greatest(F.lit(0), length - F.col("right")))
     removed = hits.groupBy("doc_id").agg(F.collect_set(F.struct(first.alias("first"), last.alias("last"))).alias("removed"))
-    return cut(docs.join(facts.select("doc_id", "copied").join(removed, "doc_id", "left"), "doc_id"), length)
+    facts = facts.select("doc_id", "copied").distinct().join(removed, "doc_id", "left").withColumnRenamed("doc_id", "key")
+    return cut(rows.join(facts, "key"), length)

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from moodtide.llm.tokens import BatchTokenizer, crc, read_tokenizer
 
 SHARD_TOKENS = 4 << 20
 
-SHARD = "first_doc long, n_tokens long, doc_ids binary, doc_ends binary, planes array<binary>"
+SHARD = "shard long, first_doc long, n_unnamed long, n_tokens long, doc_ids binary, doc_ends binary, planes array<binary>"
 
 
 def bit_planes(ids: np.ndarray) -> list[bytes]:
@@ -120,22 +121,26 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     """Tokenise ``docs (doc_id, text)`` and write the ids in ascending ``doc_id`` order below ``path``.
 
     A shard ends with the document that brings it to ``shard_tokens``; documents are never cut.
+    Those without a ``doc_id`` come first: ``n_unnamed`` of a shard, with 0 in their place.
+    ``shard`` ascends in the order of the documents.
     """
     model = read_tokenizer(tokenizer)
 
-    def shard(ids: list[np.ndarray], doc_ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.RecordBatch:
-        all_ids, doc = np.concatenate(ids), np.concatenate(doc_ids)
+    def shard(number: int, ids: list[np.ndarray], doc_ids: list[pa.Array], sizes: list[np.ndarray]) -> pa.RecordBatch:
+        all_ids, docs = np.concatenate(ids), pa.concat_arrays(doc_ids)
+        doc = docs.fill_null(0).to_numpy()
         narrow = all_ids.astype(np.uint16) if all_ids.max(initial=0) < 1 << 16 else all_ids
-        row = {"first_doc": int(doc[0]), "n_tokens": len(all_ids), "doc_ids": doc.astype("<i8").tobytes(),
+        row = {"shard": number, "first_doc": docs[0].as_py(), "n_unnamed": docs.null_count, "n_tokens": len(all_ids), "doc_ids": doc.astype("<i8").tobytes(),
                "doc_ends": np.cumsum(np.concatenate(sizes)).astype("<i8").tobytes(), "planes": bit_planes(narrow)}
-        return pa.RecordBatch.from_pylist([row], pa.schema([("first_doc", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.binary()), ("doc_ends", pa.binary()), ("planes", pa.list_(pa.binary()))]))
+        return pa.RecordBatch.from_pylist([row], pa.schema([*((c, pa.int64()) for c in ("shard", "first_doc", "n_unnamed", "n_tokens")), ("doc_ids", pa.binary()), ("doc_ends", pa.binary()), ("planes", pa.list_(pa.binary()))]))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BatchTokenizer(model)
         ids, doc_ids, sizes, held = [], [], [], 0
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, found, offsets in encoder.batches(batch, "text"):
-                doc, n, row = rows.column("doc_id").to_numpy(), np.diff(offsets), 0
+                doc, n, row = rows.column("doc_id"), np.diff(offsets), 0
                 while row < len(n):
                     end = min(len(n), int(np.searchsorted(offsets, offsets[row] + shard_tokens - held, side="left")))
                     end = max(end, row + 1)
@@ -145,12 +150,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
                     held += int(offsets[end] - offsets[row])
                     row = end
                     if held >= shard_tokens:
-                        yield shard(ids, doc_ids, sizes)
-                        ids, doc_ids, sizes, held = [], [], [], 0
+                        yield shard(number, ids, doc_ids, sizes)
+                        ids, doc_ids, sizes, held, number = [], [], [], 0, number + 1
         if held:
-            yield shard(ids, doc_ids, sizes)
+            yield shard(number, ids, doc_ids, sizes)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # The text's hash spreads many documents with one id, or none, over tasks.
+    order = F.col("doc_id"), F.xxhash64("text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(build, SHARD).write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
@@ -165,11 +172,11 @@ def read_token_store(store: DataFrame) -> DataFrame:
                 ends = np.frombuffer(row["doc_ends"], "<i8")
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(np.full(len(ends), row["first_doc"])), pa.array(begins),
+                    [pa.array(np.frombuffer(row["doc_ids"], "<i8"), mask=np.arange(len(ends)) < row["n_unnamed"]), pa.array(np.full(len(ends), row["shard"])), pa.array(begins),
                      pa.array(ends - begins), pa.array([crc(ids[a:b]) for a, b in zip(begins, ends)], pa.int64())],
-                    ["doc_id", "first_doc", "begin", "n_tokens", "ids_crc32"])
+                    ["doc_id", "shard", "begin", "n_tokens", "ids_crc32"])
 
-    docs = store.mapInArrow(unpack, "doc_id long, first_doc long, begin long, n_tokens long, ids_crc32 long")
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    shards = store.select("first_doc", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
-    return docs.join(shards, "first_doc").select("doc_id", (F.col("base") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
+    docs = store.mapInArrow(unpack, "doc_id long, shard long, begin long, n_tokens long, ids_crc32 long")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = store.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    return docs.join(shards, "shard").select("doc_id", (F.col("base") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
