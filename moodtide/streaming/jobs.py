@@ -5,11 +5,11 @@ as the batch jobs, one stateful operator, and a sink with a checkpoint, so
 it can be stopped after any micro-batch and restarted without repeating or
 losing input.
 
-Jobs without time windows drop redeliveries by landing order (``first_deliveries``),
+Jobs without time windows drop redeliveries by ``seq`` alone (``first_deliveries``),
 so a message may be as late as it likes. Window jobs drop them on ``(seq, arrival_ts)``
 under the arrival-time watermark: copies of a message are identical, so a copy either meets the
 state of its first delivery or is older than the watermark and dropped as
-late. State therefore stays bounded by the watermark delay instead of
+late. Their state therefore stays bounded by the watermark delay instead of
 growing with every ``seq`` ever seen. The delay must cover how late rows
 land; the default, seven hours, covers the feed's six-hour worst case.
 """
@@ -52,16 +52,14 @@ def without_redeliveries(stream: DataFrame, delay: str = DEFAULT_DELAY, time_col
     return stream.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
 
 
-def first_deliveries(stream: DataFrame, behind: int = 1_000_000) -> DataFrame:
-    """Drop rows whose ``seq`` was already seen; ``arrival_ts`` plays no part.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop rows whose ``seq`` was already seen, however long ago; ``arrival_ts`` plays no part.
 
-    ``seq`` is the order of landing, so a first delivery is never behind the
-    others. State holds the last ``behind`` sequence numbers, within which
-    copies must land.
+    Files may be read in any order, so no row counts as late. State holds every
+    ``seq`` and grows with the feed: a long one should keep it on disk, with
+    RocksDB as ``spark.sql.streaming.stateStore.providerClass``.
     """
-    # A watermark starts at the epoch, and a row at the watermark counts as late.
-    ordered = stream.withColumn("_landed", F.timestamp_seconds(F.col("seq") + 1)).withWatermark("_landed", f"{behind} seconds")
-    return ordered.dropDuplicates(["seq", "_landed"]).drop("_landed")
+    return stream.dropDuplicates(["seq"])
 
 
 INGEST_METRICS = "ingest"

@@ -103,6 +103,18 @@ def test_feed_ingest_restart_exactly_once(spark, medium, tmp_path):
         "SELECT count(DISTINCT seq) FROM messages").fetchone()[0]
 
 
+def test_files_read_out_of_order_lose_nothing(spark, tmp_path):
+    # made-up landing files: the later ones hold much smaller sequence numbers, and a copy
+    land = str(tmp_path / "land")
+    for seqs in ([9_000_000], [5_000_000, 9_000_000], [1, 2], [2, 3]):
+        rows = spark.createDataFrame([(s, "{}") for s in seqs], "seq long, raw string")
+        rows.select("seq", F.timestamp_seconds(F.lit(0)).alias("arrival_ts"), "raw").coalesce(1).write.mode("append").parquet(land)
+        time.sleep(0.01)
+    source = jobs.landing_stream(spark, land, max_files_per_trigger=1)
+    jobs.feed_ingest_query(source, str(tmp_path / "out"), str(tmp_path / "ck"), trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3, 5_000_000, 9_000_000]
+
+
 def test_late_rows_dropped_by_short_watermark(spark, tmp_path):
     # made-up landing files: the third file holds a row far older than the watermark
     land = tmp_path / "land"
