@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import decontaminate, language, packing, passages, sharding, shingle_join, substrings, token_store, toxicity, vectors
+from moodtide.llm import (
+    decontaminate, filter_audit, language, packing, passages, quality, resampling, sharding, shingle_join, substrings, token_store, toxicity, vectors,
+)
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_table
 
@@ -81,3 +83,20 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substrings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte in a string of 400 bytes that occurs more than once among all documents."""
     return substrings.remove_repeated_substrings(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five common text filters remove from each source, in each of their 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def target_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, most of them like the benchmark texts."""
+    drawn = resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by what is usual for its language and source."""
+    judged = quality.judge_quality(read_table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
