@@ -10,7 +10,7 @@ exact copies, so every copy yields the same narrow row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +18,20 @@ from pyspark.sql import functions as F
 from moodtide.functions import messages as M
 from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 
-_V = "_message_variant"
+_PARSED = "_message_parsed"
 
-
-POST_FIELDS = ("text", "id", "screen_name", "lang", "timestamp_ms", "shared_id")
-
-
-def _field_exprs(v: Column) -> dict[str, Column]:
-    return {
-        "text": M.scalar_text(v, "$.text"),
-        "id": M.integer_member(v, "$.id"),
-        "screen_name": M.string_member(v, "$.user.screen_name"),
-        "lang": M.string_member(v, "$.lang"),
-        "timestamp_ms": M.scalar_text(v, "$.timestamp_ms"),
-        "shared_id": M.integer_member(v, "$.retweeted_status.id"),
-    }
+# Fields of a post: the member that each comes from, and how it is read.
+POST_FIELDS: dict[str, tuple[str, Callable[[Column, Column], Column]]] = {
+    "text": ("text variant", lambda raw, p: M.scalar_text(raw, p, "text")),
+    "id": ("id variant", lambda raw, p: M.integer_member(p, "id")),
+    "screen_name": ("user struct<screen_name: variant>", lambda raw, p: M.string_member(p, "user.screen_name")),
+    "lang": ("lang variant", lambda raw, p: M.string_member(p, "lang")),
+    "timestamp_ms": ("timestamp_ms variant", lambda raw, p: M.scalar_text(raw, p, "timestamp_ms")),
+    "shared_id": ("retweeted_status struct<id: variant>", lambda raw, p: M.integer_member(p, "retweeted_status.id")),
+    "answered_id": ("in_reply_to_status_id variant", lambda raw, p: M.integer_member(p, "in_reply_to_status_id")),
+    "deleted_id": ("delete struct<status: struct<id: variant>>", lambda raw, p: M.integer_member(p, "delete.status.id")),
+    "hashtags": ("entities struct<hashtags: variant>", lambda raw, p: M.hashtag_texts(p)),
+}
 
 
 def classify(
@@ -43,27 +42,26 @@ def classify(
     Fields are NULL for messages that are not records, or with ``any_object``
     for messages that are not JSON objects (notices and ``{}`` then count).
     Available fields: ``text``, ``id``, ``screen_name``, ``lang``, ``timestamp_ms``,
-    ``shared_id`` (the post that this one shares).
-
-    The message is parsed once into a VARIANT column; every derived column is
-    then produced by a one-row ``inline`` generator. The generator is a fence:
-    filters on the derived columns cannot be pushed below it, so Catalyst
-    cannot copy the parse into each predicate (it would otherwise substitute
-    the parse expression into every reference of the filter).
+    ``shared_id`` (the post that this one shares), ``answered_id`` (the post that
+    it answers), ``deleted_id`` (the post that a notice takes back) and ``hashtags``.
+
+    The message is parsed once, into the members that the fields need; every
+    derived column is then produced by a one-row ``inline`` generator. The
+    generator is a fence: filters on the derived columns cannot be pushed below
+    it, so Catalyst cannot copy the parse into each predicate (it would
+    otherwise substitute the parse expression into every reference of the filter).
     """
-    raw = F.col(raw_col)
-    v = F.col(_V)
-    kind = M.message_kind(raw, v)
-    is_object = M.is_json_object(raw, v)
+    raw, parsed = F.col(raw_col), F.col(_PARSED)
+    kind = M.message_kind(raw, parsed)
+    is_object = M.is_json_object(raw, parsed)
     guard = is_object if any_object else kind == M.RECORD
-    exprs = _field_exprs(v)
     derived = F.struct(
         kind.alias("kind"),
         is_object.alias("is_object"),
-        *[F.when(guard, exprs[f]).alias(f) for f in fields],
+        *[F.when(guard, POST_FIELDS[f][1](raw, parsed)).alias(f) for f in fields],
     )
-    keep = [c for c in df.columns]
-    return df.withColumn(_V, M.parse_json_text(raw)).select(*keep, F.inline(F.array(derived)))
+    members = M.parse_members(raw, [POST_FIELDS[f][0] for f in fields])
+    return df.withColumn(_PARSED, members).select(*df.columns, F.inline(F.array(derived)))
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.text import DEFAULT_KEYWORDS
+from moodtide.functions.messages import post_time
+from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 from moodtide.operators.capture import first_n
 from moodtide.operators.counts import DAILY, label_counts, sliding_label_counts
 from moodtide.operators.messages import classify, distinct_messages
-from moodtide.functions.text import mentions_any
 from moodtide.operators.scoring import score_text
 from moodtide.sinks.archive import append_indented, append_json_lines, read_json_lines
 from moodtide.sinks.tables import fresh_path, work_path
@@ -19,9 +19,6 @@ from moodtide.sources.archive import archive_documents
 from moodtide.sources.tables import read_lexicon, read_messages, read_table
 
 
-LAST_MS = 253_402_300_799_999  # the end of year 9999
-
-
 def pretty_archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per document of every capture file: ``file_name, doc_index, doc, valid``."""
     files = read_table(spark, tables_dir, "archive_files").select("file_name", "content")
@@ -33,8 +30,7 @@ def _archive_posts(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
     docs = pretty_archive_scan(spark, tables_dir).where("valid")
     posts = classify(docs, raw_col="doc", fields=("text", "timestamp_ms"))
     kept = posts.where((F.col("kind") == "record") & F.col("text").isNotNull() & mentions_any(F.col("text"), keywords))
-    ms = F.when(F.col("timestamp_ms").rlike("^[0-9]+$"), F.col("timestamp_ms").try_cast("bigint"))
-    kept = kept.withColumn("post_ts", F.when(ms <= LAST_MS, F.timestamp_millis(F.least(ms, F.lit(LAST_MS)))))
+    kept = kept.withColumn("post_ts", post_time(F.col("timestamp_ms")))
     return score_text(
         kept.select("file_name", "doc_index", "text", "post_ts"), read_lexicon(spark, tables_dir), key=("file_name", "doc_index")
     )

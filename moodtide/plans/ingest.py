@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions import messages as M
 from moodtide.operators.capture import first_n
+from moodtide.operators.fence import with_fenced_columns
 from moodtide.operators.messages import classify, distinct_messages
 from moodtide.sinks.tables import replace_table, work_path
 from moodtide.sinks.topic import topic_records
@@ -28,7 +29,7 @@ def json_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split messages into (good, bad); bad ones are not one JSON text."""
-    parsed = messages.withColumn("_ok", M.parse_json_text(F.col("raw")).isNotNull())
+    parsed = messages.withColumn("_ok", M.is_json_text(F.col("raw")))
     return parsed.where("_ok").drop("_ok"), parsed.where(~F.col("_ok")).drop("_ok")
 
 
@@ -38,15 +39,10 @@ def quarantine_malformed(spark: SparkSession, tables_dir: str, table: str = "qua
     Good and bad message counts of the run are recorded next to the table
     in ``<table>_counts`` as ``good, bad``.
     """
-    msgs = distinct_messages(read_messages(spark, tables_dir))
-    bad = msgs.where(M.parse_json_text(F.col("raw")).isNull())
-    out = replace_table(bad, work_path(spark, "tables", table))
-    counts = msgs.agg(
-        F.count_if(M.parse_json_text(F.col("raw")).isNotNull()).alias("good"),
-        F.count_if(M.parse_json_text(F.col("raw")).isNull()).alias("bad"),
-    )
+    judged = with_fenced_columns(read_messages(spark, tables_dir), {"valid": M.is_json_text(F.col("raw"))})
+    counts = judged.select("seq", "valid").distinct().agg(F.count_if("valid").alias("good"), F.count_if(~F.col("valid")).alias("bad"))
     counts.write.mode("overwrite").parquet(work_path(spark, "tables", f"{table}_counts"))
-    return out
+    return replace_table(distinct_messages(judged.where("NOT valid").drop("valid")), work_path(spark, "tables", table))
 
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

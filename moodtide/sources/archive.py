@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.messages import parse_json_text
+from moodtide.functions.messages import is_json_text
 
 _DOC_START = r"\n(?=[^\s}\]])"
 _TRAILING_WS = r"[ \t\n\r\f\x0B]+$"
@@ -25,7 +25,7 @@ def archive_documents(files: DataFrame, name_col: str = "file_name", content_col
     docs = F.filter(pieces, lambda p: p != "")
     out = files.select(F.col(name_col).alias("file_name"), F.posexplode(docs).alias("doc_index", "doc"))
     return out.select("file_name", F.col("doc_index").cast("int"), "doc",
-                      parse_json_text(F.col("doc")).isNotNull().alias("valid"))
+                      is_json_text(F.col("doc")).alias("valid"))
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,29 +12,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.messages import parse_json_text
-
+from moodtide.functions.messages import is_number, numbers_as_strings, parse_json_text
 from moodtide.functions.report import parse_count
 
 _DOC = r"(?s)^\s*var\s+data\s*=\s*(.*?)\s*;?\s*$"
 
 
 def snapshot_array(document: Column) -> Column:
-    """The document's array as ``array<variant>``, NULL when unreadable."""
+    """The document's array, each element as ``value`` and with its numbers as strings as ``written``; NULL when unreadable."""
     body = F.regexp_extract(document, _DOC, 1)
     v = parse_json_text(body)
     is_array = F.btrim(body, F.lit(" \t\n\r")).startswith("[")
-    return F.when(is_array & v.isNotNull(), F.try_variant_get(v, "$", "array<variant>"))
+    elements = lambda variant: F.try_variant_get(variant, "$", "array<variant>")
+    both = F.arrays_zip(elements(v).alias("value"), elements(F.try_parse_json(numbers_as_strings(body))).alias("written"))
+    return F.when(is_array & v.isNotNull(), both)
 
 
-def _count_text(e: Column) -> Column:
-    member = F.variant_get(e, "$.count", "variant")
-    t = F.schema_of_variant(member)
-    textual = (t == "STRING") | (t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL") | (t == "FLOAT")
-    return F.when(textual, F.try_variant_get(e, "$.count", "string"))
+def _count_text(value: Column, written: Column) -> Column:
+    member = F.variant_get(value, "$.count", "variant")
+    textual = (F.schema_of_variant(member) == "STRING") | is_number(member)
+    return F.when(textual, F.try_variant_get(written, "$.count", "string"))
 
 
-def _entry(e: Column, i: Column) -> Column:
+def _entry(element: Column, i: Column) -> Column:
+    e = element["value"]
     is_obj = F.schema_of_variant(e).startswith("OBJECT")
     label = F.when(F.schema_of_variant(F.variant_get(e, "$.sentiment", "variant")) == "STRING",
                    F.try_variant_get(e, "$.sentiment", "string"))
@@ -42,7 +43,7 @@ def _entry(e: Column, i: Column) -> Column:
         i.alias("position"),
         is_obj.alias("is_entry"),
         label.alias("sentiment"),
-        _count_text(e).alias("count_text"),
+        _count_text(e, element["written"]).alias("count_text"),
     )
 
 

@@ -6,8 +6,8 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from moodtide.functions.messages import message_kind, parse_json_text
 from moodtide.functions.text import mentions_any
+from moodtide.operators.messages import classify
 from moodtide.operators.scoring import python_scorer
 from moodtide.plans import posts, windows
 from moodtide.sources.snapshots import with_entries
@@ -27,8 +27,36 @@ def test_only_one_json_text_is_a_message(spark):
     cases = {'{"text":"change"}': "record", '{"text":"change"}}': "malformed", '{"text":"change"} {"x":1}': "malformed",
              '{"text":"x"}],[0': "malformed", '{} {}': "malformed", ' [1, 2] ': "non_record", '{"delete":1}': "delete"}
     df = spark.createDataFrame([(k,) for k in cases], "raw string")
-    got = df.select("raw", message_kind(F.col("raw"), parse_json_text(F.col("raw"))).alias("kind")).collect()
-    assert {r.raw: r.kind for r in got} == cases
+    assert {r.raw: r.kind for r in classify(df, fields=()).collect()} == cases
+
+
+def test_json_text_is_kept_as_received(spark):
+    """Numbers in every spelling, and repeated keys, of which the last counts."""
+    long = "12345678901234567890" * 3
+    cases = {
+        '{"text":1.50}': "1.50", '{"text":1e5}': "1e5", f'{{"text":{long}}}': long, '{"text":-0, "x":"a 5 \\" 6"}': "-0", '{"text": 7}': "7",
+        '{"text":true}': "true", '{"text":null}': None, '{"text":{"text":1.50}}': None, '{"text":[1]}': None, '{"text":"1.50"}': "1.50",
+        '{"text":"a","text":"b"}': "b", '{"text":"a","user":{"x":1,"x":{"y":2}}}': "a", '{"text":"\\u0031"}': "1",
+    }
+    rows = classify(spark.createDataFrame([(k,) for k in cases], "raw string")).collect()
+    assert {r.raw: (r.kind, r.text) for r in rows} == {k: ("record", v) for k, v in cases.items()}
+
+
+def test_repeated_keys_are_valid_json(spark):
+    cases = {
+        '{"id":{"a":1,"a":2},"text":"x"}': "record", '{"delete":{"a":{"b":1,"b":2},"c":3},"delete":null}': "delete", '{"\\u0064elete":1}': "delete",
+        '[{"a":1,"a":2}]': "non_record", '{"user":{"delete":1}}': "record", '{"a":NaN}': "malformed", "{'a':1}": "malformed", '{"a":01}': "malformed",
+        '1,"a":2': "malformed", '{"a":1},{"a":2}': "malformed", "": "malformed", " {\n} ": "non_record", "-1.5e3": "non_record", "tru": "malformed",
+        '{"a":1},': "malformed", None: "malformed",
+    }
+    rows = classify(spark.createDataFrame([(k,) for k in cases], "raw string"), fields=("id", "deleted_id")).collect()
+    assert {r.raw: r.kind for r in rows} == cases
+
+
+def test_snapshot_counts_keep_their_text(spark):
+    doc = 'var data = [{"sentiment":5,"count":1.50},7,{"sentiment":"x","count":"2e3"},{"count":2e3},{"count":null}];'
+    entries = with_entries(spark.createDataFrame([(doc,)], "document string")).first().entries
+    assert [(e.position, e.sentiment, e.count_text) for e in entries] == [(0, None, "1.50"), (2, "x", "2e3"), (3, None, "2e3"), (4, None, None)]
 
 
 def test_late_messages_land_once(spark, tmp_path):
