@@ -128,6 +128,12 @@ def label_counts_with_total(df: DataFrame, keys: Sequence[str] = (), label_col:
     return _to_long(wide, keys, with_total=True)
 
 
+def label_counts_with_flag(df: DataFrame, flag: str, keys: Sequence[str]) -> DataFrame:
+    """Rows per label and keys, for the groups in which ``flag`` is true for some row."""
+    wide = df.groupBy(*keys).agg(F.max(flag).alias("_flag"), *_label_columns("sentiment"))
+    return _to_long(wide.where("_flag"), keys, with_total=False)
+
+
 def sliding_label_counts(
     df: DataFrame,
     size_s: int,

@@ -28,7 +28,7 @@ from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import DEFAULT_KEYWORDS
 from moodtide.operators.counts import HOURLY, sliding_label_counts
 from moodtide.plans.feed import labelled_posts
-from moodtide.sinks.publish import _Files
+from moodtide.sinks.publish import Files
 
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, sentiment string, count bigint"
 
@@ -36,7 +36,7 @@ COUNT_SCHEMA = "window_start timestamp, window_end timestamp, sentiment string,
 class WindowCountsTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
-        self.files = _Files(spark)
+        self.files = Files(spark)
 
     def _latest(self) -> tuple[int, list[str]]:
         names = [n for n in self.files.list_names(posixpath.join(self.folder, "_versions")) if n.isdigit()]

@@ -1,4 +1,4 @@
-"""Which posts drive the mood, and when it turns."""
+"""Which posts drive the mood, when it turns, and which hashtags to track next."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.messages import RECORD
 from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
-from moodtide.operators.messages import classify
+from moodtide.operators.messages import classify, distinct_messages
 from moodtide.operators.scoring import score_text
 from moodtide.plans.feed import feed_labelled_posts
+from moodtide.sinks.tables import fresh_path, replace_table
 from moodtide.sources.tables import read_lexicon, read_messages
 
 HOUR = 3600
@@ -57,3 +58,24 @@ def top_shared_posts(
     shared = score_text(first.join(shares, F.col("post_id") == F.col("shared_id")), read_lexicon(spark, tables_dir), key="seq")
     place = F.row_number().over(Window.partitionBy("sentiment").orderBy(F.desc("shares"), "post_id"))
     return shared.withColumn("place", place).where(F.col("place") <= k).select("sentiment", "place", "post_id", "text", "shares")
+
+
+def keyword_candidates(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Hashtags of kept posts that no keyword covers yet: ``hashtag, posts, tracked, lift``.
+
+    ``posts`` counts the posts with text that have the hashtag, ``tracked`` the
+    kept ones among them. ``lift`` is the share of kept posts among ``posts``,
+    divided by their share among all posts with text: above 1 the hashtag
+    belongs to the tracked conversation. Case doesn't matter.
+    """
+    posts = classify(read_messages(spark, tables_dir), fields=("text", "hashtags")).where((F.col("kind") == RECORD) & F.col("text").isNotNull())
+    tags = F.array_distinct(F.transform(F.coalesce("hashtags", F.array().cast("array<string>")), F.upper))
+    new = F.filter(tags, lambda tag: (tag != "") & ~mentions_any(tag, keywords))
+    narrow = distinct_messages(posts.select("seq", mentions_any(F.col("text"), keywords).alias("kept"), new.alias("tags")))
+    # One more entry per post, without a hashtag, counts all posts in the same pass.
+    entries = narrow.select("kept", F.explode(F.concat("tags", F.array(F.lit(None).cast("string")))).alias("hashtag"))
+    counts = entries.groupBy("hashtag").agg(F.count(F.lit(1)).alias("posts"), F.count_if("kept").alias("tracked")).where("tracked > 0")
+    counts = replace_table(counts, fresh_path(spark, "tables", "hashtag-counts"))
+    total = counts.where("hashtag IS NULL").first()
+    usual = total.tracked / total.posts if total else None
+    return counts.where("hashtag IS NOT NULL").withColumn("lift", F.col("tracked") / F.col("posts") / F.lit(usual).cast("double"))

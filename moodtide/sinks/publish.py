@@ -29,7 +29,7 @@ COUNT_COLUMNS = ("window_end", "sentiment", "count")
 CHUNK_ROWS = 1_000
 
 
-class _Files:
+class Files:
     """Marker files on the cluster file system (Hadoop API, so any shared store works)."""
 
     def __init__(self, spark: SparkSession):
@@ -67,7 +67,7 @@ class SnapshotPublisher:
         self.print_rows = print_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        files = _Files(batch.sparkSession)
+        files = Files(batch.sparkSession)
         marker = posixpath.join(self.folder, "_commits", f"{batch_id:020d}")
         if files.exists(marker):
             return
@@ -90,7 +90,7 @@ def committed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Fails when the data of a committed batch is missing.
     """
-    ids = [int(n) for n in _Files(spark).list_names(posixpath.join(folder, "_commits")) if n.isdigit()]
+    ids = [int(n) for n in Files(spark).list_names(posixpath.join(folder, "_commits")) if n.isdigit()]
     paths = [posixpath.join(folder, "batches", f"batch_id={i}") for i in ids]
     if not paths:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, sentiment string, count bigint")

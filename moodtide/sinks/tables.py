@@ -42,3 +42,28 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
+
+
+class Scratch:
+    """A new folder in the shared one for the steps of one run.
+
+    A step written here isn't computed again when executors are lost. Use it as
+    a context to remove the folder at the end; results must then have been
+    written elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.steps = spark, fresh_path(spark, "scratch", name), 0
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        self.steps += 1
+        path = posixpath.join(self.folder, f"{self.steps:04d}-{name}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

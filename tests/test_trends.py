@@ -39,3 +39,15 @@ def test_shared_posts_count_each_sharer_once(spark, tmp_path):
     rows = [tuple(r) for r in trends.top_shared_posts(spark, folder).orderBy("sentiment", "place").collect()]
     assert rows == [("positive", 1, 1, "good change", 2), ("positive", 2, 2, "good swamp", 2)]
     assert trends.top_shared_posts(spark, folder, k=1).count() == 1
+
+
+def test_keyword_candidates_are_commoner_in_kept_posts(spark, tmp_path):
+    post = lambda text, *tags: (0, {"text": text, "entities": {"hashtags": [{"text": t} if isinstance(t, str) else t for t in tags]}})
+    folder = tables(spark, tmp_path, [
+        post("change", "Vote", "vote", "", "MAGA2026"), post("swamp", "vote", "news", 5, {"text": 7}, {"text": None}), post("hello", "News"), post("hi", "news", "cats"),
+        post("again", "news"), (0, {"text": "drain", "entities": {"hashtags": "vote"}}), (0, {"text": "x"}), (0, {"text": None, "entities": {"hashtags": [{"text": "vote"}]}}),
+    ])
+    rows = {r.hashtag: (r.posts, r.tracked, round(r.lift, 9)) for r in trends.keyword_candidates(spark, folder).collect()}
+    # 3 of 7 posts with text are kept.
+    assert rows == {"VOTE": (2, 2, round(7 / 3, 9)), "NEWS": (4, 1, round(7 / 12, 9))}
+    assert trends.keyword_candidates(spark, folder, []).isEmpty()
