@@ -6,12 +6,9 @@ it can be stopped after any micro-batch and restarted without repeating or
 losing input.
 
 Jobs without time windows drop redeliveries by ``seq`` alone (``first_deliveries``),
-so a message may be as late as it likes. Window jobs drop them on ``(seq, arrival_ts)``
-under the arrival-time watermark: copies of a message are identical, so a copy either meets the
-state of its first delivery or is older than the watermark and dropped as
-late. Their state therefore stays bounded by the watermark delay instead of
-growing with every ``seq`` ever seen. The delay must cover how late rows
-land; the default, seven hours, covers the feed's six-hour worst case.
+so a message may be as late as it likes. Window jobs keep the ids and labels of
+tracked posts, per window, until the window closes: a late post still counts
+in every window that is open, and state doesn't grow with the feed.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 from moodtide.operators.counts import HOURLY
+from moodtide.operators.fence import with_fenced_columns
 from moodtide.operators.messages import classify
 from moodtide.operators.scoring import score_text
 from moodtide.sources.tables import MESSAGES_SCHEMA
@@ -47,11 +45,6 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def without_redeliveries(stream: DataFrame, delay: str = DEFAULT_DELAY, time_col: str = "arrival_ts") -> DataFrame:
-    """Drop rows whose ``seq`` was already seen, with state bounded by the watermark."""
-    return stream.withWatermark(time_col, delay).dropDuplicates(["seq", time_col])
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Drop rows whose ``seq`` was already seen, however long ago; ``arrival_ts`` plays no part.
 
@@ -102,15 +95,39 @@ def ingest_metrics(query: StreamingQuery) -> dict[str, int]:
     return totals
 
 
-def window_counts_stream(
-    labelled: DataFrame, size_s: int = HOURLY[0], slide_s: int = HOURLY[1], time_col: str = "arrival_ts"
+def closed_window_counts(
+    messages: DataFrame,
+    lexicon: Lexicon,
+    keywords: Sequence[str] = DEFAULT_KEYWORDS,
+    delay: str = DEFAULT_DELAY,
+    size_s: int = HOURLY[0],
+    slide_s: int = HOURLY[1],
+    key: Sequence[str] = (),
 ) -> DataFrame:
-    """Label counts per sliding window; in append mode a window is emitted once, when closed."""
-    w = F.window(F.col(time_col), f"{size_s} seconds", f"{slide_s} seconds")
-    counted = labelled.groupBy(w.alias("w"), "sentiment").agg(F.count(F.lit(1)).alias("count"))
-    return counted.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sentiment", "count"
-    )
+    """Label counts per sliding window, each emitted once: when the newest ``arrival_ts`` is ``delay`` past its end.
+
+    A kept post becomes one row for each of its windows, and event time is the
+    window's end. So a late post is only missing from windows that have
+    closed. Rows with the same ``key`` are one message. Every message, kept or
+    not, also moves the clock, by a row that is dropped after the watermark.
+    """
+    parsed = classify(messages.select(*key, "arrival_ts", "raw"))
+    kept = (F.col("kind") == "record") & mentions_any(F.col("text"), keywords)
+    labelled = score_text(parsed.select(*key, "arrival_ts", F.when(kept, F.col("text")).alias("text")), lexicon)
+
+    arrival, us = F.unix_micros("arrival_ts"), 1_000_000
+    entry = lambda end_us, label: F.struct(F.timestamp_micros(end_us).alias("window_end"), label.alias("label"))
+    clock = F.array(entry(arrival + size_s * us, F.lit(None).cast("string")))
+    last_start = arrival - F.pmod(arrival, F.lit(slide_s * us))
+    ends = F.transform(F.sequence(F.lit(1), F.lit(size_s // slide_s)), lambda k: entry(last_start + k.cast("bigint") * slide_s * us, F.col("sentiment")))
+    windows = F.when(F.col("sentiment").isNull(), clock).otherwise(F.concat(clock, ends))
+    rows = labelled.select(*key, F.inline(windows)).withWatermark("window_end", f"{delay} {size_s} seconds")
+
+    counted = with_fenced_columns(rows, {"sentiment": F.col("label")}, keep=[*key, "window_end"]).where("sentiment IS NOT NULL")
+    if key:
+        counted = counted.dropDuplicates([*key, "window_end"])
+    counts = counted.groupBy("window_end", "sentiment").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select((F.col("window_end") - F.expr(f"INTERVAL {size_s} SECONDS")).alias("window_start"), "window_end", "sentiment", "count")
 
 
 def start(
@@ -161,8 +178,7 @@ def landing_window_query(
     trigger=None,
 ) -> StreamingQuery:
     """Hourly sliding label counts of the landed feed, each closed window published once."""
-    msgs = without_redeliveries(stream, delay)
-    counts = window_counts_stream(labelled_stream(msgs, lexicon, keywords))
+    counts = closed_window_counts(stream, lexicon, keywords, delay, key=["seq"])
     return start(counts, checkpoint, foreach_batch=publish, trigger=trigger)
 
 
@@ -181,13 +197,7 @@ def topic_window_query(
 
     A value repeated at another offset is another record and counts again.
     """
-    decoded = records.where(F.col("topic") == F.lit(topic)).observe(
-        "topic", F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.col("value").isNotNull() & F.try_validate_utf8(F.col("value").cast("string")).isNull()).alias("not_utf8"),
-    )
-    msgs = topic_messages(decoded, topic).withWatermark("arrival_ts", delay)
-    counts = window_counts_stream(labelled_stream(msgs, lexicon, keywords))
+    counts = closed_window_counts(topic_messages(records, topic), lexicon, keywords, delay)
     return start(counts, checkpoint, foreach_batch=publish, trigger=trigger)
 
 

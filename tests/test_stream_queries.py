@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from moodtide.functions.scoring import Lexicon
 from moodtide.operators.counts import HOURLY, sliding_label_counts
 from moodtide.plans import feed, ingest, posts, streams
 from moodtide.plans import reference_sql as R
 from moodtide.sinks.publish import SnapshotPublisher, committed_counts
-from moodtide.sources.tables import MESSAGES_SCHEMA, read_lexicon
+from moodtide.sources.tables import read_lexicon
 from moodtide.sources.topic import records_stream
 from moodtide.streaming import jobs
 from tests.conftest import assert_same, duck, spark_rows
@@ -115,28 +116,29 @@ def test_files_read_out_of_order_lose_nothing(spark, tmp_path):
     assert sorted(r.seq for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [1, 2, 3, 5_000_000, 9_000_000]
 
 
-def test_late_rows_dropped_by_short_watermark(spark, tmp_path):
-    # made-up landing files: the third file holds a row far older than the watermark
-    land = tmp_path / "land"
-    land.mkdir()
-    rows = [
-        [(1, "2024-01-01 00:00:00", '{"text":"change is good"}')],
-        [(2, "2024-01-01 05:00:00", '{"text":"change is bad"}')],
-        [(3, "2024-01-01 00:01:00", '{"text":"change is good"}'), (4, "2024-01-01 09:00:00", '{"text":"change"}')],
-    ]
-    for i, batch in enumerate(rows):
-        spark.createDataFrame(batch, "seq long, ts string, raw string").select(
-            "seq", F.to_timestamp("ts").alias("arrival_ts"), "raw").write.parquet(str(land / f"b{i}"))
-    from moodtide.functions.scoring import Lexicon
-
-    lex = Lexicon({"good": 60, "bad": -60})
-    src = spark.readStream.schema(MESSAGES_SCHEMA).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(land))
-    q = jobs.landing_window_query(src, lex, SnapshotPublisher(str(tmp_path / "pub")), str(tmp_path / "ck"),
-                                  delay="10 minutes", trigger={"availableNow": True})
-    q.awaitTermination()
-    assert jobs.rows_dropped_as_late(q) >= 1
-    got = committed_counts(spark, str(tmp_path / "pub")).where("sentiment = 'positive'").collect()
-    assert all(r["count"] == 1 for r in got)
+@pytest.mark.parametrize("delay", ["10 minutes", "7 minutes 30 seconds"])
+def test_late_posts_count_in_every_open_window(spark, tmp_path, delay):
+    """Landing files made up for the test, one per micro-batch: a post is only missing from windows that had closed."""
+    land, delay_s = str(tmp_path / "land"), 600 if delay == "10 minutes" else 450
+    minutes = [[0, 64], [49, 20, 200], [150, 199], [141], [500], [30]]  # of the posts' arrival
+    copies, newest, want = {}, [0], {}
+    for seq, batch in enumerate(minutes):
+        rows = [(10 * seq + k, m * 60, '{"text":"change is good"}') for k, m in enumerate(batch)] + [(10 * seq + 9, max(batch) * 60, "not kept")]
+        rows += [copies[seq - 1]] if seq else []  # the first post of the last file, delivered again
+        copies[seq] = rows[0]
+        made = spark.createDataFrame(rows, "seq long, s long, raw string").select("seq", F.timestamp_seconds("s").alias("arrival_ts"), "raw")
+        made.coalesce(1).write.mode("append").parquet(land)
+        time.sleep(0.01)
+        closed = newest[max(0, seq - 1)] - delay_s  # windows that end by then were published with the file before
+        for m in batch:
+            for end in range(m * 60 // 300 * 300 + 300, m * 60 // 300 * 300 + 3601, 300):
+                want[end] = want.get(end, 0) + (end > closed)
+        newest.append(max(newest[-1], max(batch) * 60))
+    source = jobs.landing_stream(spark, land, max_files_per_trigger=1)
+    publish = SnapshotPublisher(str(tmp_path / "published"))
+    jobs.landing_window_query(source, Lexicon({"good": 60}), publish, str(tmp_path / "ck"), delay=delay, trigger={"availableNow": True}).awaitTermination()
+    got = {int(r.window_end.timestamp()): r["count"] for r in committed_counts(spark, publish.folder).collect()}
+    assert got == {end: n for end, n in want.items() if n and end <= newest[-1] - delay_s}
 
 
 def test_window_counts_merge_equals_batch(spark, medium, tmp_path):
