@@ -28,7 +28,7 @@ from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import DEFAULT_KEYWORDS
 from moodtide.operators.counts import HOURLY, sliding_label_counts
 from moodtide.plans.feed import labelled_posts
-from moodtide.sinks.publish import Files
+from moodtide.sinks.files import Files
 
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, sentiment string, count bigint"
 

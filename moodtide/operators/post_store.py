@@ -18,7 +18,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.sinks.publish import Files
+from moodtide.sinks.files import Files
 
 # Where a message was received. Places of different sources are ordered by ``source``.
 PLACE = "struct<source: int, name: string, part: bigint, position: bigint>"

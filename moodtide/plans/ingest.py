@@ -9,10 +9,12 @@ from moodtide.functions import messages as M
 from moodtide.operators.capture import first_n
 from moodtide.operators.fence import with_fenced_columns
 from moodtide.operators.messages import classify, distinct_messages
-from moodtide.sinks.tables import replace_table, work_path
-from moodtide.sinks.topic import topic_records
+from moodtide.sinks.batches import BatchLog
+from moodtide.sinks.tables import fresh_path, replace_table, work_path
+from moodtide.sinks.topic import StoredTopic
 from moodtide.sources.tables import read_messages, read_table
-from moodtide.sources.topic import DEFAULT_TOPIC, set_aside, topic_messages
+from moodtide.sources.topic import DEFAULT_TOPIC, MESSAGE_SCHEMA, records_stream, set_aside, topic_messages
+from moodtide.streaming.jobs import REPLAY_TRIGGER, start, store_messages
 
 
 def json_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,12 +29,6 @@ def json_lines_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (good, bad); bad ones are not one JSON text."""
-    parsed = messages.withColumn("_ok", M.is_json_text(F.col("raw")))
-    return parsed.where("_ok").drop("_ok"), parsed.where(~F.col("_ok")).drop("_ok")
-
-
 def quarantine_malformed(spark: SparkSession, tables_dir: str, table: str = "quarantine") -> DataFrame:
     """Write malformed messages to a quarantine table and return it: ``seq, arrival_ts, raw``.
 
@@ -66,12 +62,16 @@ def capture_first_n(spark: SparkSession, tables_dir: str, n: int = 1000) -> Data
 
 
 def topic_subscribe(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records of the topic as messages: ``partition, offset, arrival_ts, raw``.
+    """Subscribe to the topic as a stream and store its messages: ``partition, offset, arrival_ts, raw``.
 
-    This is the batch form over stored records; ``moodtide.streaming`` runs
-    the same transformation on a live subscription.
+    Each micro-batch also stores how many records were set aside because their
+    value is missing or isn't UTF-8.
     """
-    return topic_messages(read_table(spark, tables_dir, "topic_records"), topic)
+    run = fresh_path(spark, "streams", "topic-subscribe")
+    stored = BatchLog(spark, f"{run}/messages", MESSAGE_SCHEMA)
+    records = records_stream(spark, tables_dir, file_pattern="topic_records.parquet")
+    start(records, f"{run}/checkpoint", foreach_batch=store_messages(stored, topic), trigger=REPLAY_TRIGGER).awaitTermination()
+    return stored.read()
 
 
 def topic_set_aside_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -86,16 +86,11 @@ def json_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
 
 
 def feed_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Publish every valid message, unkeyed, as ASCII JSON to a stored topic: ``seq, key, value, topic``.
+    """Publish every valid message, unkeyed, as ASCII JSON to a new stored topic: ``seq, key, value, topic``.
 
-    The topic is the table ``topics/<topic>`` in the shared folder, replaced
-    by each run; ``sinks.topic.write_to_topic`` sends such records to a
-    broker. Malformed messages are skipped. ``topics/<topic>_counts`` has how
-    many messages were ``published`` and ``skipped``.
+    ``sinks.topic.write_to_topic`` sends such records to a broker. Malformed
+    messages are skipped; the topic's log has how many.
     """
-    good, bad = quarantine(distinct_messages(read_messages(spark, tables_dir).select("seq", "raw")))
-    records = topic_records(good, topic).select("seq", "key", "value", "topic")
-    published = replace_table(records, work_path(spark, "topics", topic))
-    counts = spark.createDataFrame([(published.count(), bad.count())], "published long, skipped long")
-    counts.write.mode("overwrite").parquet(work_path(spark, "topics", f"{topic}_counts"))
-    return published
+    stored = StoredTopic(spark, fresh_path(spark, "topics", topic), topic)
+    stored.publish(distinct_messages(read_messages(spark, tables_dir)), 0)
+    return stored.log.read().select("seq", "key", "value", "topic")

@@ -19,10 +19,13 @@ from moodtide.functions.text import DEFAULT_KEYWORDS
 from moodtide.operators.counts import HOURLY, sliding_label_counts
 from moodtide.operators.ordinal import positions
 from moodtide.plans.feed import labelled_posts
-from moodtide.sinks.publish import FolderTransport, SnapshotPublisher, committed_counts, push_rows, received_rows
+from moodtide.sinks.batches import BatchLog
+from moodtide.sinks.publish import (
+    FolderTransport, SnapshotPublisher, WindowRequests, committed_counts, in_turn, print_counts, push_rows, received_rows,
+)
 from moodtide.sinks.tables import fresh_path
 from moodtide.sources.tables import read_lexicon, read_messages, read_table, table_path
-from moodtide.sources.topic import records_stream
+from moodtide.sources.topic import records_stream, set_aside
 from moodtide.streaming import jobs
 from moodtide.streaming.jobs import DEFAULT_DELAY, REPLAY_TRIGGER, landing_stream
 
@@ -60,28 +63,49 @@ def topic_landing_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_window_sentiment(
-    spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, keywords: Sequence[str] = DEFAULT_KEYWORDS
+    spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, keywords: Sequence[str] = DEFAULT_KEYWORDS, folder: str | None = None
 ) -> DataFrame:
-    """Streaming hourly label counts over landed files, each closed window published once."""
-    run = fresh_path(spark, "streams", "landing-windows")
-    q = jobs.landing_window_query(
-        _messages_stream(spark, tables_dir), read_lexicon(spark, tables_dir), SnapshotPublisher(f"{run}/published"),
-        f"{run}/checkpoint", keywords=keywords, delay=delay, trigger=REPLAY_TRIGGER,
-    )
-    q.awaitTermination()
+    """Streaming hourly label counts over landed files, each closed window published once.
+
+    A second stream sets malformed messages aside in ``set-aside`` of the run's
+    ``folder`` and counts them.
+    """
+    run = folder or fresh_path(spark, "streams", "landing-windows")
+    stream = _messages_stream(spark, tables_dir)
+    aside = BatchLog(spark, f"{run}/set-aside", jobs.MALFORMED_MESSAGES)
+    queries = [
+        jobs.set_aside_query(jobs.malformed_messages(stream), aside, f"{run}/checkpoint-set-aside", REPLAY_TRIGGER),
+        jobs.landing_window_query(
+            stream, read_lexicon(spark, tables_dir), in_turn(SnapshotPublisher(f"{run}/published")), f"{run}/checkpoint",
+            keywords=keywords, delay=delay, trigger=REPLAY_TRIGGER,
+        ),
+    ]
+    for q in queries:
+        q.awaitTermination()
     return committed_counts(spark, f"{run}/published").select("window_start", "window_end", "sentiment", "count")
 
 
 def topic_window_sentiment(
-    spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, keywords: Sequence[str] = DEFAULT_KEYWORDS
+    spark: SparkSession, tables_dir: str, delay: str = DEFAULT_DELAY, keywords: Sequence[str] = DEFAULT_KEYWORDS, folder: str | None = None
 ) -> DataFrame:
-    """Streaming hourly label counts of the topic on broker time, each closed window published once."""
-    run = fresh_path(spark, "streams", "topic-windows")
-    q = jobs.topic_window_query(
-        _topic_stream(spark, tables_dir), read_lexicon(spark, tables_dir), SnapshotPublisher(f"{run}/published"),
-        f"{run}/checkpoint", keywords=keywords, delay=delay, trigger=REPLAY_TRIGGER,
-    )
-    q.awaitTermination()
+    """Streaming hourly label counts of the topic on broker time, each closed window published once.
+
+    The newest counts of each micro-batch are printed. In the run's ``folder``,
+    ``receiver`` has every window as requests to a receiver, begin and end
+    around its rows, and ``set-aside`` the records that aren't messages.
+    """
+    run = folder or fresh_path(spark, "streams", "topic-windows")
+    records = _topic_stream(spark, tables_dir)
+    aside = BatchLog(spark, f"{run}/set-aside", jobs.SET_ASIDE_RECORDS)
+    publish = in_turn(SnapshotPublisher(f"{run}/published"), WindowRequests(spark, f"{run}/receiver"), print_counts)
+    queries = [
+        jobs.set_aside_query(set_aside(records, malformed=True), aside, f"{run}/checkpoint-set-aside", REPLAY_TRIGGER),
+        jobs.topic_window_query(
+            records, read_lexicon(spark, tables_dir), publish, f"{run}/checkpoint", keywords=keywords, delay=delay, trigger=REPLAY_TRIGGER
+        ),
+    ]
+    for q in queries:
+        q.awaitTermination()
     return committed_counts(spark, f"{run}/published").select("window_start", "window_end", "sentiment", "count")
 
 

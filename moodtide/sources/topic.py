@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions.messages import is_json_text
+from moodtide.operators.fence import with_fenced_columns
+
 DEFAULT_TOPIC = "tweets2"
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
 )
+MESSAGE_SCHEMA = "partition int, offset bigint, arrival_ts timestamp, raw string"
 
 
 def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_TOPIC, **options: str) -> DataFrame:
@@ -50,8 +54,11 @@ def topic_messages(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     )
 
 
-def set_aside(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Records of the topic that cannot become messages, with the reason."""
-    decoded = with_decoded_value(records, topic)
-    reason = F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("not_utf8"))
-    return decoded.where(F.col("raw").isNull()).select("partition", "offset", "timestamp", reason.alias("reason"))
+def set_aside(records: DataFrame, topic: str = DEFAULT_TOPIC, malformed: bool = False) -> DataFrame:
+    """Records of the topic that cannot become messages, with the ``reason``; on request also ``malformed`` ones."""
+    raw = F.col("raw")
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(raw.isNull(), F.lit("not_utf8"))
+    if malformed:
+        reason = reason.when(~is_json_text(raw), F.lit("malformed"))
+    judged = with_fenced_columns(with_decoded_value(records, topic), {"reason": reason}, keep=["partition", "offset", "timestamp"])
+    return judged.where("reason IS NOT NULL")

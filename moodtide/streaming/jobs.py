@@ -13,22 +13,26 @@ in every window that is open, and state doesn't grow with the feed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtide.functions.messages import MALFORMED
 from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
 from moodtide.operators.counts import HOURLY
 from moodtide.operators.fence import with_fenced_columns
-from moodtide.operators.messages import classify
+from moodtide.operators.messages import classify, kept_posts
 from moodtide.operators.scoring import score_text
+from moodtide.sinks.batches import BatchLog
+from moodtide.sinks.publish import Sink
 from moodtide.sources.tables import MESSAGES_SCHEMA
-from moodtide.sources.topic import DEFAULT_TOPIC, topic_messages
+from moodtide.sources.topic import DEFAULT_TOPIC, topic_messages, with_decoded_value
 
 DEFAULT_DELAY = "7 hours"
+MALFORMED_MESSAGES = f"{MESSAGES_SCHEMA}, reason string"
 LIVE_TRIGGER = {"processingTime": "1 second"}
 REPLAY_TRIGGER = {"availableNow": True}
 
@@ -55,44 +59,9 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["seq"])
 
 
-INGEST_METRICS = "ingest"
-
-
-def labelled_stream(
-    messages: DataFrame, lexicon: Lexicon, keywords: Sequence[str] = DEFAULT_KEYWORDS, observe: bool = True
-) -> DataFrame:
-    """Kept, labelled posts of a message stream: ``arrival_ts, sentiment`` (plus ``seq`` if present).
-
-    With ``observe``, each micro-batch reports (under ``ingest`` in its
-    progress) how many messages it read and how many were malformed, notices,
-    non-records or without text, computed on the rows
-    already parsed for the filter.
-    """
-    cols = [c for c in ("seq", "arrival_ts") if c in messages.columns]
-    msgs = classify(messages.select(*cols, "raw"))
-    if observe:
-        kind = F.col("kind")
-        msgs = msgs.observe(
-            INGEST_METRICS,
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(kind == "malformed").alias("malformed"),
-            F.count_if(kind == "non_record").alias("non_record"),
-            F.count_if(kind == "delete").alias("delete_notice"),
-            F.count_if((kind == "record") & F.col("text").isNull()).alias("no_text"),
-        )
-    kept = msgs.where((F.col("kind") == "record") & F.col("text").isNotNull() & mentions_any(F.col("text"), keywords))
-    scored = score_text(kept.select(*cols, "text"), lexicon)
-    return scored.select(*cols, "sentiment")
-
-
-def ingest_metrics(query: StreamingQuery) -> dict[str, int]:
-    """Totals of the ``ingest`` metrics over the query's recent micro-batches."""
-    totals: dict[str, int] = {}
-    for p in query.recentProgress:
-        observed = (p.get("observedMetrics") or {}).get(INGEST_METRICS) if isinstance(p, dict) else None
-        for k, v in (observed or {}).items():
-            totals[k] = totals.get(k, 0) + int(v or 0)
-    return totals
+def labelled_stream(messages: DataFrame, lexicon: Lexicon, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Kept, labelled posts of a message stream: ``seq, sentiment``."""
+    return score_text(kept_posts(messages.select("seq", "raw"), keywords).select("seq", "text"), lexicon).select("seq", "sentiment")
 
 
 def closed_window_counts(
@@ -134,7 +103,7 @@ def start(
     df: DataFrame,
     checkpoint: str,
     *,
-    foreach_batch: Callable[[DataFrame, int], None] | None = None,
+    foreach_batch: Sink | None = None,
     fmt: str | None = None,
     path: str | None = None,
     output_mode: str = "append",
@@ -170,7 +139,7 @@ def archive_sink_query(stream: DataFrame, out: str, checkpoint: str, delay: str
 def landing_window_query(
     stream: DataFrame,
     lexicon: Lexicon,
-    publish: Callable[[DataFrame, int], None],
+    publish: Sink,
     checkpoint: str,
     *,
     keywords: Sequence[str] = DEFAULT_KEYWORDS,
@@ -185,7 +154,7 @@ def landing_window_query(
 def topic_window_query(
     records: DataFrame,
     lexicon: Lexicon,
-    publish: Callable[[DataFrame, int], None],
+    publish: Sink,
     checkpoint: str,
     *,
     topic: str = DEFAULT_TOPIC,
@@ -221,8 +190,7 @@ def running_counts_query(
     The state is one row per label; each batch replaces ``table`` with the
     current counts.
     """
-    msgs = first_deliveries(stream)
-    counts = labelled_stream(msgs, lexicon, keywords).groupBy("sentiment").agg(F.count(F.lit(1)).alias("count"))
+    counts = first_deliveries(labelled_stream(stream, lexicon, keywords)).groupBy("sentiment").agg(F.count(F.lit(1)).alias("count"))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -230,16 +198,34 @@ def running_counts_query(
     return start(counts, checkpoint, foreach_batch=replace, output_mode="complete", trigger=trigger)
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped behind the watermark, over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
-            n = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(n or 0)
-    return total
+def store_messages(log: BatchLog, topic: str = DEFAULT_TOPIC) -> Sink:
+    """``foreachBatch`` function that stores the topic's messages, and counts records it ``read`` and those it set aside."""
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        missing = F.col("value").isNull()
+        counts = with_decoded_value(records, topic).agg(
+            F.count(F.lit(1)).alias("read"), F.count_if(missing).alias("null_value"), F.count_if(~missing & F.col("raw").isNull()).alias("not_utf8")
+        )
+        log.append(batch_id, topic_messages(records, topic), **counts.first().asDict())
+
+    return store
+
+
+SET_ASIDE_RECORDS = "partition int, offset bigint, timestamp timestamp, reason string"
+
+
+def malformed_messages(stream: DataFrame) -> DataFrame:
+    """Messages of the landed feed that aren't one JSON text, each ``seq`` once: ``seq, arrival_ts, raw, reason``."""
+    found = classify(stream.select("seq", "arrival_ts", "raw"), fields=()).where(F.col("kind") == MALFORMED)
+    return first_deliveries(found.select("seq", "arrival_ts", "raw", F.col("kind").alias("reason")))
+
+
+def set_aside_query(rejected: DataFrame, log: BatchLog, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Store the rows of ``rejected`` (with a ``reason``), and with each micro-batch how many there were for each reason."""
 
+    def store(rows: DataFrame, batch_id: int) -> None:
+        counts = {r.reason: r["count"] for r in rows.groupBy("reason").count().collect()}
+        if counts:
+            log.append(batch_id, rows, **counts)
 
-def classify_stream(stream: DataFrame) -> DataFrame:
-    """Message kinds of a stream, to count malformed and set-aside messages per batch."""
-    return classify(stream, fields=())
+    return start(rejected, checkpoint, foreach_batch=store, trigger=trigger)

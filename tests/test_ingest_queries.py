@@ -6,7 +6,9 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from moodtide.functions.messages import is_json_text
 from moodtide.plans import ingest
 from moodtide.plans import reference_sql as R
 from moodtide.sinks.tables import work_path
@@ -79,7 +81,7 @@ def test_json_encode_laws(spark, medium):
 
 def test_feed_to_topic_values(spark, medium):
     rows = ingest.feed_to_topic(spark, medium).collect()
-    raws = {r.seq: r.raw for r in ingest.quarantine(ingest.read_messages(spark, medium))[0].collect()}
+    raws = {r.seq: r.raw for r in ingest.read_messages(spark, medium).where(is_json_text(F.col("raw"))).collect()}
     assert len(rows) == len(raws)
     for r in rows:
         value = bytes(r.value).decode("ascii")
