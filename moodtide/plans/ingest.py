@@ -85,12 +85,12 @@ def json_decode(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC
     return classify(msgs, fields=("id", "text")).select("partition", "offset", "kind", "id", "text")
 
 
-def feed_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def feed_to_topic(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, folder: str | None = None) -> DataFrame:
     """Publish every valid message, unkeyed, as ASCII JSON to a new stored topic: ``seq, key, value, topic``.
 
     ``sinks.topic.write_to_topic`` sends such records to a broker. Malformed
-    messages are skipped; the topic's log has how many.
+    messages are skipped; the log of the topic in ``folder`` has how many.
     """
-    stored = StoredTopic(spark, fresh_path(spark, "topics", topic), topic)
+    stored = StoredTopic(spark, folder or fresh_path(spark, "topics", topic), topic)
     stored.publish(distinct_messages(read_messages(spark, tables_dir)), 0)
     return stored.log.read().select("seq", "key", "value", "topic")

@@ -12,6 +12,7 @@ from moodtide.functions.messages import is_json_text
 from moodtide.plans import ingest
 from moodtide.plans import reference_sql as R
 from moodtide.sinks.tables import work_path
+from moodtide.sinks.topic import StoredTopic
 from tests import brute
 from tests.conftest import assert_same, duck
 
@@ -79,16 +80,17 @@ def test_json_encode_laws(spark, medium):
         assert (parsed["id"], parsed["text"], parsed["screen_name"]) == (s.id, s.text, s.screen_name)
 
 
-def test_feed_to_topic_values(spark, medium):
-    rows = ingest.feed_to_topic(spark, medium).collect()
+def test_feed_to_topic_values(spark, medium, tmp_path):
+    rows = ingest.feed_to_topic(spark, medium, folder=str(tmp_path)).collect()
     raws = {r.seq: r.raw for r in ingest.read_messages(spark, medium).where(is_json_text(F.col("raw"))).collect()}
     assert len(rows) == len(raws)
     for r in rows:
         value = bytes(r.value).decode("ascii")
         assert r.key is None and r.topic == "tweets2"
         assert json.loads(value) == json.loads(raws[r.seq])
-    stored = spark.read.parquet(work_path(spark, "topics", "tweets2"))
-    assert stored.count() == len(rows)
-    counts = spark.read.parquet(work_path(spark, "topics", "tweets2_counts")).collect()
+    log = StoredTopic(spark, str(tmp_path)).log
+    places = sorted((r.partition, r.offset, r.seq) for r in log.read().collect())
+    assert len(places) == len({p[:2] for p in places}) == len(rows)
+    assert [p[2] for p in places] == [p[2] for p in sorted(places, key=lambda p: (p[0], p[2]))]  # in order within a partition
     everything = ingest.read_messages(spark, medium).select("seq").distinct().count()
-    assert [(c.published, c.skipped) for c in counts] == [(len(rows), everything - len(rows))]
+    assert log.counts() == {"published": len(rows), "skipped": everything - len(rows)}
