@@ -20,9 +20,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc_id"), "text")
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``key`` and the whole document as ``row``, so that no column of it can clash."""
+    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+
+
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Drop the documents whose keys ``found`` has as ``doc_id``."""
-    return docs.withColumn("_key", document_key()).join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    return with_key(docs).join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,15 +42,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     later = F.max(F.col("doc_id") != F.col("component_id")).alias("later")
     found = groups.groupBy(F.col("doc_id.key").alias("doc_id")).agg(later, F.count(F.lit(1)).alias("n")).where("later OR n > 1")
     found = stored(found, "near-duplicates")
-    repeated = docs.withColumn("_key", document_key()).join(found.where("NOT later").select(F.col("doc_id").alias("_key")), "_key", "left_semi")
-    return without(docs, found).unionByName(repeated.dropDuplicates(["_key"]).select(docs.columns))
+    repeated = with_key(docs).join(found.where("NOT later").select(F.col("doc_id").alias("key")), "key", "left_semi")
+    return without(docs, found).unionByName(repeated.dropDuplicates(["key"]).select("row.*"))
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has. Other texts stay as they are."""
-    cut = passages.remove_repeated_passages(docs, with_row=True).select("row.*", F.col("kept").alias("text"), F.col("n_removed").alias("_removed"))
-    n_chars = F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = passages.remove_repeated_passages(docs, with_row=True)
+    n_chars = F.when(F.col("n_removed") > 0, F.length("kept")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    changed = {"text": F.col("kept"), "n_chars": n_chars}
+    return cut.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
