@@ -15,16 +15,18 @@ The score is a signed number in [-1, 1]; its sign picks the label. Rules:
 5. polarity = sum(v) / (20000 * hits), and 0 with no hits.
 
 Integer sums keep the ``== 0`` test exact. Everything runs inside the JVM as
-higher-order array functions. A lexicon of up to ``MAX_LEXICON_TERMS`` terms
-is a literal map in the plan, shipped with the task and never joined; a larger
-one stays a table and batch jobs score against it with joins (see
+higher-order array functions. A lexicon of up to ``MAX_LEXICON_TERMS`` terms,
+more than any language needs, is a hash table in the plan, for batch jobs and
+streams alike; a larger one stays a table and batch jobs score against it with joins (see
 :func:`moodtide.operators.scoring.score_text`), with the same rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ NEGATORS: tuple[str, ...] = ("not", "no", "never")
 # A lexicon of at most this many terms is pulled to the driver and embedded in
 # the plan. A larger one is never collected: it is kept as a table and batch
 # jobs score against it with joins.
-MAX_LEXICON_TERMS = 20_000
+MAX_LEXICON_TERMS = 200_000
 
 
 @dataclass(frozen=True)
@@ -87,12 +89,16 @@ class Lexicon:
         )
 
 
-def _map_literal(entries: Mapping[str, int]) -> Column:
-    if not entries:
-        return F.create_map().cast("map<string,int>")
-    keys = F.array(*[F.lit(k) for k in entries])
-    values = F.array(*[F.lit(int(v)) for v in entries.values()])
-    return F.map_from_arrays(keys, values)
+def _lookup(entries: Mapping[str, int]) -> Callable[[Column], Column]:
+    """A function from a term to its number, or NULL, that takes the same time for any number of ``entries``.
+
+    The entries are one constant in the plan: a hash table whose slots are small maps.
+    """
+    slots: list[dict[str, int]] = [{} for _ in range(max(1, len(entries)))]
+    for term, n in entries.items():
+        slots[crc32(term.encode()) % len(slots)][term] = int(n)
+    table = F.from_json(F.lit(json.dumps(slots)), "array<map<string,int>>")
+    return lambda term: F.try_element_at(F.get(table, F.crc32(term.cast("binary")) % len(slots)), term)
 
 
 def tokens(text: Column) -> Column:
@@ -130,13 +136,11 @@ def polarity_of_tokens(toks: Column, lexicon: Lexicon) -> Column:
     """
     if not lexicon.embedded:
         raise ValueError("a table lexicon is scored by joins: use score_text with a key")
-    words = _map_literal(lexicon.words)
-    intens = _map_literal(lexicon.intensifiers)
+    word, intensifier = _lookup(lexicon.words), _lookup(lexicon.intensifiers)
 
     def contribution(tok: Column, i: Column) -> Column:
         prev = F.get(toks, i - 1)
-        m = F.try_element_at(intens, prev)
-        return hit_value(F.try_element_at(words, tok), m, prev, F.get(toks, i - 2))
+        return hit_value(word(tok), intensifier(prev), prev, F.get(toks, i - 2))
 
     def add(acc: Column, x: Column) -> Column:
         return F.when(x.isNull(), acc).otherwise(

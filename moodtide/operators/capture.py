@@ -3,14 +3,13 @@
 Copies of a message share ``(arrival_ts, seq)``. The first K keys in that
 order are found with a top-K (each partition keeps its best K, one small
 merge); de-duplicated, they give the first N distinct messages unless copies
-used up places, in which case K doubles. The N keys (a proven, small set)
-are then broadcast to fetch their rows.
+used up places, in which case K doubles. The N keys then fetch their rows. They
+are cached by then, so Spark knows their size and broadcasts them if they are few.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 ORDER = ("arrival_ts", "seq")
 
@@ -34,4 +33,4 @@ def first_n(messages: DataFrame, n: int) -> DataFrame:
     if n <= 0:
         return messages.limit(0)
     keys = first_n_keys(messages, n)
-    return messages.join(F.broadcast(keys), list(ORDER), "left_semi").dropDuplicates(["seq"])
+    return messages.join(keys, list(ORDER), "left_semi").dropDuplicates(["seq"])

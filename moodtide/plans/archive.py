@@ -14,7 +14,7 @@ from moodtide.operators.counts import DAILY, label_counts, sliding_label_counts
 from moodtide.operators.messages import classify, distinct_messages
 from moodtide.operators.scoring import score_text
 from moodtide.sinks.archive import append_indented, append_json_lines, read_json_lines
-from moodtide.sinks.tables import fresh_path, work_path
+from moodtide.sinks.tables import fresh_path, printed, work_path
 from moodtide.sources.archive import archive_documents
 from moodtide.sources.tables import read_lexicon, read_messages, read_table
 
@@ -37,12 +37,12 @@ def _archive_posts(spark: SparkSession, tables_dir: str, keywords: Sequence[str]
 
 
 def archive_sentiment_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Kept post documents per label over every archive file: ``sentiment, count``.
+    """Kept post documents per label over every archive file, printed and returned: ``sentiment, count``.
 
     Repeated documents count each time; invalid ones are left out (see
     ``archive_set_aside`` for their number).
     """
-    return label_counts(_archive_posts(spark, tables_dir, keywords))
+    return printed(label_counts(_archive_posts(spark, tables_dir, keywords)), "archive-counts")
 
 
 def archive_set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,9 +51,9 @@ def archive_set_aside(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_day_windows(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """Kept archive posts per label over 24-hour windows every hour, on each post's own time."""
+    """Kept archive posts per label over 24-hour windows every hour, on each post's own time; the first are printed."""
     posts = _archive_posts(spark, tables_dir, keywords).where(F.col("post_ts").isNotNull())
-    return sliding_label_counts(posts, *DAILY, time_col="post_ts")
+    return printed(sliding_label_counts(posts, *DAILY, time_col="post_ts"), "archive-windows")
 
 
 def archive_append(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -150,19 +150,22 @@ def ingest_quality_counts(spark: SparkSession, tables_dir: str, keywords: Sequen
     it. One shuffle on ``seq`` (counting copies) and one global aggregate.
     """
     msgs = classify(read_messages(spark, tables_dir))
+    removed_by = INGEST_STAGES[3:]
+    number = lambda stage: F.lit(removed_by.index(stage))
     stage = (
-        F.when(F.col("kind") == M.MALFORMED, "malformed")
-        .when(F.col("kind") == M.NON_RECORD, "non_record")
-        .when(F.col("kind") == M.DELETE, "delete_notice")
-        .when(F.col("text").isNull(), "no_text")
-        .when(~mentions_any(F.col("text"), keywords), "no_keyword")
-        .otherwise("kept")
+        F.when(F.col("kind") == M.MALFORMED, number("malformed"))
+        .when(F.col("kind") == M.NON_RECORD, number("non_record"))
+        .when(F.col("kind") == M.DELETE, number("delete_notice"))
+        .when(F.col("text").isNull(), number("no_text"))
+        .when(~mentions_any(F.col("text"), keywords), number("no_keyword"))
+        .otherwise(number("kept"))
     )
-    per_seq = msgs.groupBy("seq").agg(F.first(stage).alias("stage"), F.count(F.lit(1)).alias("copies"))
+    # Copies have the same stage. As a number it can be aggregated by hashing, without a sort.
+    per_seq = msgs.groupBy("seq").agg(F.min(stage).alias("stage"), F.count(F.lit(1)).alias("copies"))
     totals = per_seq.agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("messages"),
-        *[F.count_if(F.col("stage") == s).alias(s) for s in INGEST_STAGES[3:]],
+        *[F.count_if(F.col("stage") == number(s)).alias(s) for s in removed_by],
     ).withColumn("redelivered", F.col("rows") - F.col("messages"))
     stack = ", ".join(f"'{s}', CAST(coalesce({s}, 0) AS BIGINT)" for s in INGEST_STAGES)
     return totals.selectExpr(f"stack({len(INGEST_STAGES)}, {stack}) AS (stage, messages)")

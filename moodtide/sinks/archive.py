@@ -26,7 +26,8 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 def append_indented(captured: DataFrame, folder: str) -> DataFrame:
     """Append each message as one indented document followed by a newline.
 
-    Messages that cannot be written (not valid JSON) are skipped. Returns the
+    Documents are ASCII. Messages that cannot be written (not valid JSON, or
+    with a number beyond double precision's range) are skipped. Returns the
     written ``seq, doc`` rows. ``captured`` is a bounded capture (a first-N),
     so the Python rendering runs on few rows; the capture is deterministic,
     so the returned rows equal the ones written.
@@ -36,7 +37,7 @@ def append_indented(captured: DataFrame, folder: str) -> DataFrame:
         out = []
         for raw in raws:
             try:
-                out.append(json.dumps(json.loads(raw), indent=4, ensure_ascii=False))
+                out.append(json.dumps(json.loads(raw), indent=4, allow_nan=False))
             except (TypeError, ValueError, RecursionError):
                 out.append(None)
         return pd.Series(out, dtype="object")

@@ -40,8 +40,11 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.mode("append").format(fmt).save(path)
+def printed(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to a new table, print its first rows, and read it back."""
+    table = replace_table(df, fresh_path(df.sparkSession, "tables", name))
+    table.show(truncate=False)
+    return table
 
 
 class Scratch:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from moodtide.functions.messages import is_json_text
 from moodtide.plans import ingest
 from moodtide.plans import reference_sql as R
-from moodtide.sinks.tables import work_path
 from moodtide.sinks.topic import StoredTopic
 from tests import brute
 from tests.conftest import assert_same, duck
