@@ -12,10 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtide.functions.scoring import Lexicon
+from moodtide.operators.counts import label_counts
 from moodtide.operators.messages import posts_with_text
 from moodtide.operators.scoring import score_text
 from moodtide.plans import posts
+from moodtide.plans.feed import labelled_posts
 from moodtide.sources.tables import read_lexicon, read_messages, read_table
+from moodtide.streaming import jobs
 from tests.test_text_and_sampling import FIXTURE_LEXICON, TEXT_CASES
 
 
@@ -89,3 +92,14 @@ def test_counting_job_with_table_lexicon(spark, medium):
     for x, y in zip(by_join, embedded):
         assert x.seq == y.seq and x.text == y.text and x.sentiment == y.sentiment
         assert _same(x.polarity, y.polarity)
+
+
+def test_stream_with_many_terms_equals_batch(spark, small, tmp_path):
+    known = read_lexicon(spark, small)
+    words = {f"filler{chr(97 + n % 26)}{n}": n % 100 - 50 for n in range(50_000)} | known.words
+    many = Lexicon(words, known.intensifiers)
+    stream = jobs.landing_stream(spark, small, file_pattern="messages.parquet")
+    jobs.running_counts_query(stream, many, f"{tmp_path}/counts", f"{tmp_path}/ck", trigger={"availableNow": True}).awaitTermination()
+    got = {r.sentiment: r["count"] for r in spark.read.parquet(f"{tmp_path}/counts").collect()}
+    batch = label_counts(labelled_posts(read_messages(spark, small), _as_table(spark, many), columns=("seq", "sentiment")))
+    assert got == {r.sentiment: r["count"] for r in batch.collect()} and len(got) == 3
