@@ -42,7 +42,7 @@ NEGATORS: tuple[str, ...] = ("not", "no", "never")
 # A lexicon of at most this many terms is pulled to the driver and embedded in
 # the plan. A larger one is never collected: it is kept as a table and batch
 # jobs score against it with joins.
-MAX_LEXICON_TERMS = 200_000
+MAX_LEXICON_TERMS = 100_000
 
 
 @dataclass(frozen=True)
