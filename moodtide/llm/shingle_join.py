@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.llm.components import components, stored
@@ -31,7 +31,7 @@ ROUND_SHARE = 100  # another round follows if this one linked more than one in s
 SETS = "set_key long, n_shingles long"
 MEETINGS = "bucket int, keys binary, sizes binary, shingles binary"
 REPEATED = "part int, keys binary, sizes binary, shingles binary, counts binary"
-MEMBERS = "set_key long, n_shingles long, shingles array<long>, signatures array<long>, sketch array<long>"
+MEMBERS = "set_key long, n_shingles long, shingles array<long>, signatures array<long>, sketch array<long>, typical double"
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +164,10 @@ def parities(shingle: np.ndarray) -> np.ndarray:
 
 
 def members(repeated: DataFrame) -> DataFrame:
-    """Sets that may have a similar one: their repeated shingles, and signatures and a sketch of these."""
+    """Sets that may have a similar one: their repeated shingles, signatures and a sketch of these.
+
+    A set is more ``typical`` the more other sets have its shingles, on average.
+    """
 
     def sign(rows: pa.Table) -> pa.Table:
         key, size = joined(rows, "keys", "u8"), joined(rows, "sizes", "i4")
@@ -176,9 +179,9 @@ def members(repeated: DataFrame) -> DataFrame:
         for a, b in zip(cuts[:-1], cuts[1:]):
             n = int(size[a])
             if len(signed := signatures(shingle[a:b], sets[a:b], n)):
-                out.append((int(key[a].view(np.int64)), n, shingle[a:b].view(np.int64), signed.view(np.int64), parities(shingle[a:b])))
-        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3)
-        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(zip(("set_key", "n_shingles", "shingles", "signatures", "sketch"), kinds))})
+                out.append((int(key[a].view(np.int64)), n, shingle[a:b].view(np.int64), signed.view(np.int64), parities(shingle[a:b]), sets[a:b].sum() / n))
+        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.float64())
+        return pa.table({name: pa.array([x[k] for x in out], kind) for k, (name, kind) in enumerate(zip(("set_key", "n_shingles", "shingles", "signatures", "sketch", "typical"), kinds))})
 
     return repeated.groupBy("part").applyInArrow(sign, MEMBERS)
 
@@ -191,46 +194,60 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def with_roots(signed: DataFrame, roots: DataFrame) -> DataFrame:
+def open_signatures(signed: DataFrame, roots: DataFrame) -> DataFrame:
     """The signatures under which sets of different groups still meet."""
-    grouped = signed.join(roots, signed["set_key"] == roots["node"], "left").select("signature", "set_key", "n_shingles", "n_repeated", F.coalesce("root", "set_key").alias("root"))
+    grouped = signed.drop("root").join(roots, signed["set_key"] == roots["node"], "left").select("signature", "set_key", F.coalesce("root", "set_key").alias("root"))
     open_ = grouped.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("signature")
     return stored(grouped.join(open_, "signature"), "open-signatures")
 
 
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether sizes and sketches of two sets, given as structs, leave room for similarity.
+
+    Similar sets differ in at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes. They do differ in what
+    only one document has, and in at least one shingle for each bit of the sketches that isn't equal.
+    """
+    col = lambda side, name: F.col(f"{side}.{name}")
+    apart = sum((F.bit_count(col(a, "sketch")[k].bitwiseXOR(col(b, "sketch")[k])) for k in range(SKETCH_BITS // 64)), col(a, "own") + col(b, "own"))
+    low, high = F.least(col(a, "n_shingles"), col(b, "n_shingles")), F.greatest(col(a, "n_shingles"), col(b, "n_shingles"))
+    return (100 * low >= PERCENT * high) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (low + high))
+
+
 def similar_sets(sets: DataFrame) -> DataFrame:
     """``node, root`` of the components of similar sets.
 
-    In each round every set is compared with one other: under each signature
-    the sets of other groups point to that of the smallest group, and the one
-    pointed to most often is taken. That joins groups of copies, however
-    large, without forming their pairs. When a round finds little new, sets
-    of different groups are compared under all signatures that they share.
-    Most of these pairs are near misses, which their sketches rule out where
-    they meet, so that few pairs leave the join.
+    Most near copies are closer to the text they were made from than to each
+    other, and that text has the commonest shingles of all. So each set is
+    first compared with the most typical one it meets, which joins groups of
+    copies, however large, without forming their pairs. Further rounds let
+    sets of different groups point to others, drawn anew, until a round finds
+    little. Sets of groups that still meet are then compared one by one;
+    sketches rule out the near misses where they meet.
     """
-    signed = stored(sets.select("set_key", "n_shingles", F.size("shingles").alias("n_repeated"), F.explode("signatures").alias("signature")), "signatures")
+    facts = sets.select("set_key", F.struct("n_shingles", (F.col("n_shingles") - F.size("shingles")).alias("own"), "sketch").alias("facts"), "typical")
+    side = lambda k: facts.select(F.col("set_key").alias(k), F.col("facts").alias(f"facts_{k}"))
+    signed = sets.select("set_key", F.explode("signatures").alias("signature"))
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     roots = sets.sparkSession.createDataFrame([], "node long, root long")
     worthwhile = sets.count() / ROUND_SHARE
+    turn = 0
     while True:
-        grouped = with_roots(signed, roots)
-        least = grouped.groupBy("signature").agg(F.min(F.struct("root", "set_key")).alias("least"))
-        met = grouped.join(least, "signature").where("root != least.root").groupBy(F.col("set_key").alias("a"), F.col("least.set_key").alias("b")).agg(F.count(F.lit(1)).alias("n"))
-        found = stored(verified(met.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")), sets), "links")
-        links = links.unionByName(found)
-        if found.count() <= worthwhile:
+        signed = open_signatures(signed, roots)
+        order = F.xxhash64("set_key", F.lit(turn)) if turn else F.col("typical")
+        first = signed.join(facts.select("set_key", order.alias("order")), "set_key").groupBy("signature").agg(F.max(F.struct("order", "set_key", "root")).alias("first"))
+        met = signed.join(first, "signature").where("root != first.root").groupBy(F.col("set_key").alias("a"), F.col("first.set_key").alias("b")).agg(F.max("first.order").alias("order"))
+        near = met.join(side("a"), "a").join(side("b"), "b").where(may_be_similar("facts_a", "facts_b"))
+        found = stored(verified(near.groupBy("a").agg(F.max_by("b", F.struct("order", "b")).alias("b")), sets), "links")
+        links, turn = links.unionByName(found), turn + 1
+        n = found.count()
+        if n:
+            roots = components(links)
+        if n <= worthwhile:
             break
-        roots = components(links)
-    # Similar sets differ in at most (100 - PERCENT) / (100 + PERCENT) of their summed sizes. They do differ
-    # in what only one document has, and in at least one shingle for each bit of the sketches that isn't equal.
-    near = grouped.join(sets.select("set_key", "sketch"), "set_key").withColumn("own", F.col("n_shingles") - F.col("n_repeated"))
-    # The smaller one shares at least 2 * PERCENT / (100 + PERCENT) of its shingles, whatever the other set is.
-    a, b = near.where((100 + PERCENT) * F.col("n_repeated") >= 2 * PERCENT * F.col("n_shingles")).alias("a"), near.alias("b")
-    apart = sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.col("a.own") + F.col("b.own"))
-    fits = (F.col("a.root") != F.col("b.root")) & (F.struct("a.n_shingles", "a.set_key") < F.struct("b.n_shingles", "b.set_key"))
-    fits &= (100 * F.col("a.n_shingles") >= PERCENT * F.col("b.n_shingles")) & ((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("a.n_shingles") + F.col("b.n_shingles")))
-    rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & fits).select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
+    signed = open_signatures(signed, roots) if n else signed
+    near = signed.join(facts, "set_key")
+    fits = (F.col("a.root") < F.col("b.root")) & may_be_similar("a.facts", "b.facts")
+    rest = near.alias("a").join(near.alias("b"), (F.col("a.signature") == F.col("b.signature")) & fits).select(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b")).distinct()
     return components(links.unionByName(verified(rest, sets)))
 
 
