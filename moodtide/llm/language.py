@@ -13,27 +13,36 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 400
 EXCERPT_CHARS = 1_000
+EXCERPT_PARTS = 4
 PART_BYTES = 4_096
 LEVEL = 3
 UNDETERMINED = "und"
 
 
+def spread_excerpt(text: Column, chars: int) -> Column:
+    """About ``chars`` letters of a text, taken evenly from its beginning to its end; a shorter text is kept whole."""
+    size = max(1, chars // EXCERPT_PARTS)
+    room = F.length(text) - size
+    parts = [F.substr(text, (room * k / (EXCERPT_PARTS - 1)).cast("int") + 1, F.lit(size)) for k in range(EXCERPT_PARTS)]
+    return F.when(F.length(text) <= chars, text).otherwise(F.concat_ws("\n", *parts))
+
+
 def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, excerpt: int = EXCERPT_CHARS) -> dict[str, bytes]:
     """A dictionary per language from ``docs (doc_id, text, lang)``.
 
     At most ``rows`` documents of each language are read, chosen by a hash of
-    their id, and the first ``excerpt`` letters of each are kept. Rows without
-    text or language teach nothing.
+    their id, and ``excerpt`` letters from all parts of each are kept. Rows
+    without text or language teach nothing.
     """
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= rows).select("doc_id")
-    sample = known.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", F.substring(F.lower("text"), 1, excerpt).alias("text"))
+    sample = known.join(F.broadcast(chosen.distinct()), "doc_id").select("doc_id", "lang", spread_excerpt(F.lower("text"), excerpt).alias("text"))
     parts: dict[str, list[str]] = {}
     for r in sorted(sample.collect(), key=lambda r: (r.doc_id, r.text)):
         parts.setdefault(r.lang, []).append(r.text)

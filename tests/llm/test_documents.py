@@ -157,6 +157,17 @@ def test_languages_held_out(spark):
     assert got == {k: "de" if k % 2 else "en" for k in range(100, 140)} | {1: "und", 2: "und", 3: "und"}
 
 
+def test_languages_learned_from_whole_texts(spark):
+    notice = "this licence text opens every document " * 50
+    texts = [("de", notice + "zwischen gleichzeitig " * 200), ("en", notice + "throughout nevertheless " * 200), ("fr", "aujourd'hui")]
+    learned = language.learn_languages(spark.createDataFrame([(k, t, x) for k, (x, t) in enumerate(texts)], "doc_id long, text string, lang string"))
+    assert b"gleichzeitig" in learned["de"] and b"nevertheless" in learned["en"] and learned["fr"] == b"aujourd'hui"
+    assert all(len(x) <= language.EXCERPT_CHARS + language.EXCERPT_PARTS for x in learned.values())
+    same = spark.createDataFrame([(1, "zwischen gleichzeitig"), (2, "qqq")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in language.identify(same, learned, least_score=0.9).collect()}
+    assert got == {1: "de", 2: "und"}  # no dictionary is clearly the best for the second
+
+
 def test_toxicity_held_out(spark):
     text = lambda k: " ".join(prose(k, 30)) + (" you vilelout" if k % 4 == 0 else "")  # a made-up insult
     frame = lambda ids: spark.createDataFrame([(k, text(k)) for k in ids] + [(9_000, None)], "doc_id long, text string")
