@@ -28,7 +28,7 @@ from moodtide.operators.messages import classify, kept_posts
 from moodtide.operators.scoring import score_text
 from moodtide.sinks.batches import BatchLog
 from moodtide.sinks.publish import Sink
-from moodtide.sources.tables import MESSAGES_SCHEMA
+from moodtide.sources.tables import MESSAGES_SCHEMA, table_stream
 from moodtide.sources.topic import DEFAULT_TOPIC, topic_messages, with_decoded_value
 
 DEFAULT_DELAY = "7 hours"
@@ -41,12 +41,7 @@ def landing_stream(
     spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The landed feed as a stream of ``seq, arrival_ts, raw`` (Parquet files in ``folder``)."""
-    reader = spark.readStream.schema(MESSAGES_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return table_stream(spark, MESSAGES_SCHEMA, folder, file_pattern, max_files_per_trigger)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -158,3 +158,18 @@ def test_window_counts_merge_equals_batch(spark, medium, tmp_path):
     assert not table.merge(read_messages(spark, medium), "run-0000", lex)
     table.merge(read_messages(spark, medium).where("seq % 2 = 0"), "replayed-evens", lex)
     assert spark_rows(table.counts()) == before == spark_rows(sliding_counts_hour(spark, medium))
+
+
+STREAMED = [
+    streams.feed_ingest,
+    streams.stream_archive_sink,
+]
+
+
+@pytest.mark.parametrize("job", STREAMED, ids=lambda j: j.__name__)
+def test_tables_stored_as_folders(spark, small, tmp_path, job):
+    for name, order in (("messages", "seq"), ("topic_records", "offset")):
+        _split_into_files(f"{small}/{name}.parquet", str(tmp_path / f"{name}.parquet"), 3, [(order, "ascending")])
+    os.symlink(f"{small}/lexicon.parquet", tmp_path / "lexicon.parquet")
+    got = job(spark, str(tmp_path))
+    assert spark_rows(got) == spark_rows(job(spark, small)) != []
