@@ -163,6 +163,7 @@ def test_window_counts_merge_equals_batch(spark, medium, tmp_path):
 STREAMED = [
     streams.feed_ingest,
     streams.stream_archive_sink,
+    streams.stream_running_counts,
 ]
 
 
