@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.messages import is_json_text
 from moodtide.operators.fence import with_fenced_columns
+from moodtide.sources.tables import table_stream
 
 DEFAULT_TOPIC = "tweets2"
 RECORD_SCHEMA = (
@@ -32,12 +33,7 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str = DEFAULT_
 
 def records_stream(spark: SparkSession, folder: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay stored topic records (Parquet, Kafka layout) as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return table_stream(spark, RECORD_SCHEMA, folder, file_pattern, max_files_per_trigger)
 
 
 def with_decoded_value(records: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

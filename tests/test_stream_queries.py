@@ -164,6 +164,8 @@ STREAMED = [
     streams.feed_ingest,
     streams.stream_archive_sink,
     streams.stream_running_counts,
+    streams.topic_landing_table,
+    ingest.topic_subscribe,
 ]
 
 
