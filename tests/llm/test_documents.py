@@ -7,6 +7,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from moodtide.llm import decontaminate, language, packing, passages, sharding, shingle_join, substrings, token_store, toxicity
@@ -94,6 +96,20 @@ def test_repeated_substrings(docs, nothing, texts, split_rows, monkeypatch):
     assert split_rows == 1 or substrings.remove_repeated_substrings(nothing).isEmpty()
 
 
+def test_compared_strings_grow_with_texts():
+    # One passage between different texts, made up for the test: its surroundings give few rows, not one for each byte.
+    rng = np.random.default_rng(5)
+    noise = lambda n: rng.integers(97, 123, n, dtype=np.uint8).tobytes()
+    middle, n = noise(300), 200
+    rows = pa.table({
+        "doc_id": np.arange(n), "at": np.zeros(n, np.int32), "n": np.full(n, 201, np.int32), "left": np.full(n, 200, np.int32),
+        "copies": np.ones(n, np.int64), "spread": np.full(n, 2), "text": [noise(200) + middle + noise(100) for _ in range(n)],
+    })
+    found = substrings.compare(400)(rows)
+    assert found.num_rows <= 8 * n
+    assert sum(len(x) for x in found["strings"].to_pylist()) == 201 * n
+
+
 def test_benchmark_overlap(spark, docs, nothing, texts, monkeypatch):
     items = [("a", " ".join(texts[8].split()[90:110])), ("b", "ONE two"), ("c", None), (None, "x" * 3000), ("d", "--"), ("e", "over " * 20)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
