@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -93,3 +94,19 @@ def test_feed_to_topic_values(spark, medium, tmp_path):
     assert [p[2] for p in places] == [p[2] for p in sorted(places, key=lambda p: (p[0], p[2]))]  # in order within a partition
     everything = ingest.read_messages(spark, medium).select("seq").distinct().count()
     assert log.counts() == {"published": len(rows), "skipped": everything - len(rows)}
+
+
+def test_topic_partitions_are_written_by_many_tasks(spark, tmp_path):
+    """A task writes a part of a partition, and offsets follow ``seq`` within each partition and from batch to batch."""
+    topic = StoredTopic(spark, str(tmp_path), partitions=2, task_records=100)
+    feed = spark.range(4000).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("arrival_ts"), F.lit("{}").alias("raw"))
+    topic.publish(feed.where("seq < 2000"), 0)
+    topic.publish(feed.where("seq >= 2000"), 1)
+    rows = topic.log.read().select("partition", "offset", "seq", F.input_file_name().alias("file")).collect()
+    assert len(rows) == 4000
+    in_file = Counter(r.file for r in rows)
+    assert max(in_file.values()) < 500
+    for partition in (0, 1):
+        places = sorted((r.offset, r.seq) for r in rows if r.partition == partition)
+        assert len({offset for offset, _ in places}) == 2000
+        assert [seq for _, seq in places] == list(range(partition, 4000, 2))
