@@ -37,10 +37,6 @@ _END = uuid.uuid4().hex
 _STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 
 
-def _strip_json_ws(text: Column) -> Column:
-    return F.btrim(text, F.lit(_JSON_WS))
-
-
 def _then_end(opening: str, raw: Column, closing: str, members: Iterable[str]) -> Column:
     """Entries of ``[opening raw closing, {end}]``, with the given members."""
     schema = ", ".join([*members, f"`{_END}` boolean"])
@@ -78,7 +74,8 @@ def parse_members(raw: Column, members: Iterable[str]) -> Column:
 
 def is_json_object(raw: Column, parsed: Column) -> Column:
     """True when the message is a JSON object (``{}`` included)."""
-    return F.coalesce(_strip_json_ws(raw).startswith("{") & (_ended(parsed) | is_json_text(raw)), F.lit(False))
+    opened = F.ltrim(raw, F.lit(_JSON_WS)).startswith("{")
+    return F.coalesce(opened & (_ended(parsed) | is_json_text(raw)), F.lit(False))
 
 
 def has_top_level_key(raw: Column, key: str) -> Column:
@@ -90,9 +87,9 @@ def has_top_level_key(raw: Column, key: str) -> Column:
     return F.coalesce(possible & F.array_contains(F.json_object_keys(raw), key), F.lit(False))
 
 
-def message_kind(raw: Column, parsed: Column) -> Column:
-    is_object = is_json_object(raw, parsed)
-    empty = _strip_json_ws(raw).rlike(r"^\{[ \t\n\r]*\}$")
+def message_kind(raw: Column, is_object: Column) -> Column:
+    """The kind of a message; ``is_object``, read more than once, should be a computed column."""
+    empty = raw.rlike(r"^[ \t\n\r]*\{[ \t\n\r]*\}")
     return (
         F.when(is_object & empty, F.lit(NON_RECORD))
         .when(is_object & has_top_level_key(raw, "delete"), F.lit(DELETE))

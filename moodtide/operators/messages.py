@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from moodtide.functions import messages as M
 from moodtide.functions.text import DEFAULT_KEYWORDS, mentions_any
+from moodtide.operators.fence import with_fenced_columns
 
-_PARSED = "_message_parsed"
+_PARSED, _IS_OBJECT, _KIND = "_message_parsed", "_message_is_object", "_message_kind"
 
 # Fields of a post: the member that each comes from, and how it is read.
 POST_FIELDS: dict[str, tuple[str, Callable[[Column, Column], Column]]] = {
@@ -45,23 +46,21 @@ def classify(
     ``shared_id`` (the post that this one shares), ``answered_id`` (the post that
     it answers), ``deleted_id`` (the post that a notice takes back) and ``hashtags``.
 
-    The message is parsed once, into the members that the fields need; every
-    derived column is then produced by a one-row ``inline`` generator. The
-    generator is a fence: filters on the derived columns cannot be pushed below
-    it, so Catalyst cannot copy the parse into each predicate (it would
-    otherwise substitute the parse expression into every reference of the filter).
+    The message is parsed once, into the members that the fields need. What is
+    derived from it comes from one-row ``inline`` generators, each reading the
+    columns of the one before. A generator is a fence: filters on its columns
+    cannot be pushed below it, so Catalyst cannot copy the parse, or the tests of
+    the kind, into each expression that refers to them.
     """
     raw, parsed = F.col(raw_col), F.col(_PARSED)
-    kind = M.message_kind(raw, parsed)
-    is_object = M.is_json_object(raw, parsed)
-    guard = is_object if any_object else kind == M.RECORD
-    derived = F.struct(
-        kind.alias("kind"),
-        is_object.alias("is_object"),
-        *[F.when(guard, POST_FIELDS[f][1](raw, parsed)).alias(f) for f in fields],
-    )
     members = M.parse_members(raw, [POST_FIELDS[f][0] for f in fields])
-    return df.withColumn(_PARSED, members).select(*df.columns, F.inline(F.array(derived)))
+    told = with_fenced_columns(df.withColumn(_PARSED, members), {_IS_OBJECT: M.is_json_object(raw, parsed)})
+    told = with_fenced_columns(told, {_KIND: M.message_kind(raw, F.col(_IS_OBJECT))})
+    guard = F.col(_IS_OBJECT) if any_object else F.col(_KIND) == M.RECORD
+    derived = [F.when(guard, POST_FIELDS[f][1](raw, parsed)).alias(f) for f in fields]
+    return told.select(
+        *df.columns, F.col(_KIND).alias("kind"), F.col(_IS_OBJECT).alias("is_object"), *([F.inline(F.array(F.struct(*derived)))] if derived else [])
+    )
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

@@ -56,9 +56,10 @@ def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_labels(spark: SparkSession, tables_dir: str, keywords: Sequence[str]) -> DataFrame:
+    """Kept posts, one per ``seq``, labelled before copies are dropped: ``seq, arrival_ts, sentiment``."""
     model = trained_model(spark, tables_dir)
-    posts = distinct_messages(kept_posts(read_messages(spark, tables_dir), keywords).select("seq", "arrival_ts", "text"))
-    return ML.predict(model, posts, out_col="sentiment")
+    posts = kept_posts(read_messages(spark, tables_dir), keywords).select("seq", "arrival_ts", "text")
+    return distinct_messages(ML.predict(model, posts, out_col="sentiment").select("seq", "arrival_ts", "sentiment"))
 
 
 def model_scored_posts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:

@@ -30,6 +30,13 @@ def test_only_one_json_text_is_a_message(spark):
     assert {r.raw: r.kind for r in classify(df, fields=()).collect()} == cases
 
 
+def test_messages_are_told_apart_once(spark):
+    """A message is searched for a ``delete`` key in one place of the plan, whatever reads its kind."""
+    feed = spark.createDataFrame([], "raw string")
+    plan = classify(feed, fields=("text", "id")).where("kind = 'record' AND text IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_contains") == 1
+
+
 def test_json_text_is_kept_as_received(spark):
     """Numbers in every spelling, and repeated keys, of which the last counts."""
     long = "12345678901234567890" * 3
