@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import keyword_pattern
 from moodtide.operators.counts import HOURLY, label_counts, sliding_label_counts
+from moodtide.operators.fence import with_fenced_columns
 from moodtide.operators.messages import distinct_messages, posts_with_text
 from moodtide.operators.reports import with_report_columns
 from moodtide.operators.scoring import score_text
@@ -35,15 +36,16 @@ def topic_posts(messages: DataFrame, topics: Mapping[str, Sequence[str]] | DataF
         tagged = posts.join(pairs, "seq", "left_semi")
         scored = distinct_messages(score_text(tagged, lexicon, key="seq").select("seq", "arrival_ts", "sentiment"))
         return scored.join(pairs, "seq").select("seq", "arrival_ts", "topic", "sentiment")
-    upper = F.upper(F.col("text"))
-    tags = []
+    upper, tags = F.col("_upper"), []
     for topic, terms in sorted(topics.items()):
         pattern = keyword_pattern(terms)
         if pattern is not None:
             tags.append(F.when(upper.rlike(pattern), F.lit(topic)))
     if not tags:
         return messages.sparkSession.createDataFrame([], "seq bigint, arrival_ts timestamp, topic string, sentiment string")
-    tagged = posts.withColumn("_topics", F.array_compact(F.array(*tags))).where(F.size("_topics") > 0)
+    # The text is upper-cased once and matched once per topic, not again in the filter.
+    tagged = with_fenced_columns(with_fenced_columns(posts, {"_upper": F.upper("text")}), {"_topics": F.array_compact(F.array(*tags))})
+    tagged = tagged.where(F.size("_topics") > 0).drop("_upper")
     scored = score_text(tagged, lexicon, key="seq").select("seq", "arrival_ts", "_topics", "sentiment")
     return distinct_messages(scored).select("seq", "arrival_ts", F.explode("_topics").alias("topic"), "sentiment")
 

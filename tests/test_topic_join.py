@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pytest
 
+from moodtide.functions.scoring import Lexicon
 from moodtide.functions.text import mentions_any
 from moodtide.operators.tagging import topic_pairs
 from moodtide.plans import topics
@@ -21,6 +22,14 @@ def test_large_term_list_stays_a_table(spark, small):
     assert set(table.columns) == {"topic", "term"}
 
 
+def test_topics_are_matched_once(spark):
+    """Each topic's pattern is in one place of the plan, though posts are filtered by their topics."""
+    feed = spark.createDataFrame([], "seq long, arrival_ts timestamp, raw string")
+    tagged = topics.topic_posts(feed, {"money": ["firstterm"], "dc": ["otherterm"]}, Lexicon({"good": 60}))
+    plan = tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FIRSTTERM") == plan.count("OTHERTERM") == 1
+
+
 def test_pairs_match_substring_rule(spark):
     # Texts and terms made up for the test; two copies of id 1, a NULL text, blank and short terms.
     texts = [
