@@ -3,7 +3,7 @@
 Layout under the table folder:
 
 * ``counts/v=N``   - the full counts table after N merges (Parquet);
-* ``seen/inc=ID``  - the ``seq`` of kept posts that increment ID contributed;
+* ``seen/inc=ID``  - ``seq``, time and label of the kept posts that increment ID contributed;
 * ``_versions/N``  - commit marker naming every increment merged up to N.
 
 A merge reads the newest committed version, drops posts whose ``seq`` an
@@ -29,6 +29,7 @@ from moodtide.functions.text import DEFAULT_KEYWORDS
 from moodtide.operators.counts import HOURLY, sliding_label_counts
 from moodtide.plans.feed import labelled_posts
 from moodtide.sinks.files import Files
+from moodtide.sinks.tables import replace_table
 
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, sentiment string, count bigint"
 
@@ -67,11 +68,11 @@ class WindowCountsTable:
         if merged:
             lo, hi = increment.agg(F.min("seq"), F.max("seq")).first()
             seen = self.spark.read.parquet(*[posixpath.join(self.folder, "seen", f"inc={i}") for i in merged])
-            seen = seen.where((F.col("seq") >= F.lit(lo)) & (F.col("seq") <= F.lit(hi)))
+            seen = seen.select("seq").where((F.col("seq") >= F.lit(lo)) & (F.col("seq") <= F.lit(hi)))
             posts = posts.join(seen, "seq", "left_anti")
         seen_path = posixpath.join(self.folder, "seen", f"inc={increment_id}")
-        posts.select("seq").write.mode("overwrite").parquet(seen_path)
-        delta = sliding_label_counts(posts, *HOURLY).select("window_start", "window_end", "sentiment", "count")
+        # The windows are counted from what was stored, so messages are parsed and scored once.
+        delta = sliding_label_counts(replace_table(posts, seen_path), *HOURLY).select("window_start", "window_end", "sentiment", "count")
         updated = (
             self.counts().unionByName(delta)
             .groupBy("window_start", "window_end", "sentiment")

@@ -160,6 +160,15 @@ def test_window_counts_merge_equals_batch(spark, medium, tmp_path):
     assert spark_rows(table.counts()) == before == spark_rows(sliding_counts_hour(spark, medium))
 
 
+def test_merged_windows_are_counted_from_stored_posts(spark, small, tmp_path):
+    from moodtide.operators.counts import HOURLY, sliding_label_counts
+    from moodtide.plans.merge import window_counts_merge
+
+    counts = window_counts_merge(spark, small, increments=2, folder=str(tmp_path))
+    posts = spark.read.parquet(str(tmp_path / "seen"))
+    assert spark_rows(sliding_label_counts(posts, *HOURLY)) == spark_rows(counts) != []
+
+
 STREAMED = [
     streams.feed_ingest,
     streams.stream_archive_sink,
