@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.scoring import TOKEN_PATTERN
 from moodtide.functions.text import ascii_sanitize
+from moodtide.sinks.tables import Scratch
 
 FEATURE_BITS = 16
 
@@ -36,19 +37,32 @@ def _feature_stages() -> list:
     return [tokens, bigrams, tf1, tf2, idf1, idf2, features]
 
 
+def _training_vectors(rows: DataFrame) -> DataFrame:
+    """Label and feature vector, without the list of feature names that the assembler attaches.
+
+    That list has an entry per feature, and Spark would send it with every
+    stage of every training iteration.
+    """
+    return rows.select("_label", F.col("_features").alias("_features", metadata={}))
+
+
 def fit(training: DataFrame, text_col: str = "text", out_col: str = "predicted") -> PipelineModel:
     """Fit on rows with text and a non-null ``rating``; the model maps text to ``out_col``.
 
     Labels are indexed outside the scoring pipeline, so applying the model
-    never reads a rating.
+    never reads a rating. Texts and feature vectors are stored while fitting,
+    so that ratings are merged and texts are split once, not in each pass.
     """
-    rows = model_input(training.where(F.col("rating").isNotNull()), text_col)
-    indexer = StringIndexer(inputCol="rating", outputCol="_label").fit(rows)
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                            family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=0.0)
-    fitted = Pipeline(stages=[*_feature_stages(), lr]).fit(indexer.transform(rows))
+    with Scratch(training.sparkSession, "training") as scratch:
+        rated = model_input(training.where(F.col("rating").isNotNull()), text_col)
+        rows = scratch.store(rated.select("rating", "_clean"), "rows")
+        indexer = StringIndexer(inputCol="rating", outputCol="_label").fit(rows)
+        features = Pipeline(stages=_feature_stages()).fit(rows)
+        classifier = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
+                                        family="multinomial", maxIter=60, regParam=0.01, elasticNetParam=0.0)
+        fitted = classifier.fit(scratch.store(_training_vectors(features.transform(indexer.transform(rows))), "vectors"))
     to_label = IndexToString(inputCol="_prediction", outputCol=out_col, labels=indexer.labels)
-    return PipelineModel(stages=[*fitted.stages, to_label])
+    return PipelineModel(stages=[*features.stages, fitted, to_label])
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "text", out_col: str = "predicted") -> DataFrame:

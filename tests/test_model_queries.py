@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+
+from moodtide.operators import model as ML
 from moodtide.plans import model, posts
 from moodtide.plans import reference_sql as R
 from tests.conftest import assert_same, data_dir, duck
@@ -41,3 +44,16 @@ def test_model_window_report_matches_model_counts(spark, medium):
         bp = (20000 * r["count"] + r.total) // (2 * r.total)
         assert r.percent == f"{bp // 100}.{bp % 100:02d}%"
         assert r.caption == f"{emoji.get(r.sentiment, chr(0x1F610))} : {r.percent}"
+
+
+def test_training_vectors_carry_no_feature_names(spark, monkeypatch):
+    """A list with an entry per feature would be sent with each stage of each training iteration."""
+    # Posts made up for the test.
+    said = {"positive": "what a good day", "negative": "what a bad day", "neutral": "it is a day"}
+    rated = spark.createDataFrame([(f"{text} {n}", rating) for rating, text in said.items() for n in range(4)], "text string, rating string")
+    schemas = []
+    fit = LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows, *args: schemas.append(rows.schema) or fit(self, rows, *args))
+    fitted = ML.fit(rated)
+    assert len(schemas) == 1 and len(schemas[0]["_features"].json()) < 10_000
+    assert all(r.rating == r.predicted for r in ML.predict(fitted, rated).collect())
